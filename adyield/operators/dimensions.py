@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adyield import config
 from adyield.functions.calendar import date_attributes
 from adyield.functions.regions import region_of
-from adyield.session import shared_dir
+from adyield.session import checkpointed
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # row's position inside its partition below it.
@@ -29,12 +29,7 @@ def dense_keys(df: DataFrame, order_by: list[Column], key_name: str) -> DataFram
     sampled, and the counts and the positions must come from the same
     partitioning even if an executor is lost in between.
     """
-    shared_dir(df.sparkSession)
-    numbered = (
-        df.orderBy(*order_by)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    numbered = checkpointed(df.orderBy(*order_by).withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
@@ -126,9 +121,14 @@ def dim_customer_single_country(raw: DataFrame) -> DataFrame:
 
 def dim_product(raw: DataFrame) -> DataFrame:
     """One row per stock code with its greatest description in binary order."""
+    # Distinct (code, description) pairs first: a hash aggregate with
+    # map-side combining shrinks the lines to the few texts each code has,
+    # and only those meet the string maximum (a sort-based aggregate).
     per_code = (
         raw.where(F.col("stockcode").isNotNull())
-        .groupBy(F.col("stockcode").alias("stock_code"))
+        .select(F.col("stockcode").alias("stock_code"), "description")
+        .distinct()
+        .groupBy("stock_code")
         .agg(F.max("description").alias("description"))
     )
     keyed = dense_keys(per_code, [F.asc("stock_code")], "product_key")
@@ -175,19 +175,19 @@ def accepted_campaigns(campaigns: DataFrame) -> DataFrame:
     )
 
 
+UNKNOWN_CAMPAIGN = {
+    "campaign_key": config.UNKNOWN_KEY,
+    "campaign_name": config.UNKNOWN_CAMPAIGN_NAME,
+    "channel": config.UNKNOWN_CAMPAIGN_CHANNEL,
+    "start_date": None,
+    "end_date": None,
+    "spend_usd": Decimal("0.00"),
+}
+
+
 def dim_campaign(campaigns: DataFrame) -> DataFrame:
     """Accepted campaigns plus the unknown member."""
     accepted = accepted_campaigns(campaigns).select(
         "campaign_key", "campaign_name", "channel", "start_date", "end_date", "spend_usd"
     )
-    return with_unknown_member(
-        accepted,
-        {
-            "campaign_key": config.UNKNOWN_KEY,
-            "campaign_name": config.UNKNOWN_CAMPAIGN_NAME,
-            "channel": config.UNKNOWN_CAMPAIGN_CHANNEL,
-            "start_date": None,
-            "end_date": None,
-            "spend_usd": Decimal("0.00"),
-        },
-    )
+    return with_unknown_member(accepted, UNKNOWN_CAMPAIGN)

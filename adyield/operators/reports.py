@@ -45,7 +45,7 @@ def campaign_preview(by_campaign: DataFrame, n: int = 5) -> DataFrame:
 
 def channel_roas_ranking(by_channel: DataFrame) -> DataFrame:
     """Channels by ROAS, best first, NULL last, ties by channel."""
-    order = Window.orderBy(F.desc_nulls_last("roas"), F.asc("channel"))
+    order = Window.orderBy(F.desc_nulls_last("roas"), F.asc_nulls_last("channel"))
     return by_channel.select(
         F.row_number().over(order).cast("int").alias("position"),
         "channel",
@@ -85,8 +85,12 @@ def campaign_roas_ranking(by_campaign: DataFrame) -> DataFrame:
 
 
 def channel_index(by_campaign: DataFrame) -> DataFrame:
-    """Each campaign's channel as a 1-based slot in the sorted channel list."""
-    slot = F.dense_rank().over(Window.orderBy(F.asc("channel")))
+    """Each campaign's channel as a 1-based slot in the sorted list of channels.
+
+    A NULL channel is not a channel: it gets no slot and is not counted.
+    """
+    named = F.col("channel").isNotNull()
+    slot = F.when(named, F.dense_rank().over(Window.orderBy(F.asc_nulls_last("channel"))))
     return (
         by_campaign.select("campaign_key", "channel", slot.cast("int").alias("channel_slot"))
         .withColumn("channel_count", F.max("channel_slot").over(_whole()).cast("int"))

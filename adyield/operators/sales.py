@@ -102,22 +102,29 @@ def customer_fanout(raw: DataFrame) -> DataFrame:
     )
 
 
+# Largest fan-out table (multi-country customers) that is broadcast to the
+# lines; beyond it the lines are pre-aggregated per (day, customer) first.
+FANOUT_BROADCAST_ROWS = 2_000_000
+
+
 def daily_gross_sales(
     staged: DataFrame,
     fanout: DataFrame,
     days_wanted: DataFrame | None = None,
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
+    fanout_rows: int | None = None,
 ) -> DataFrame:
     """Per calendar day: fact-level gross revenue and distinct invoices.
 
     Equals aggregating the sales fact by ``date_key`` (customer fan-out
-    included) without building the fact. Lines are first summed per
-    (day, customer), which map-side combining makes cheap and which turns
-    even the largest account into at most one row per day; only those sums
-    meet the (small) set of multi-country customers and are multiplied by
-    their fan-out. Distinct invoices are unaffected by fan-out and are counted
-    per day directly.
+    included) without building the fact. Only multi-country customers change
+    the revenue, by their fan-out factor. When that set is known to be small
+    (``fanout_rows`` counted, at most ``FANOUT_BROADCAST_ROWS``) it is
+    broadcast and the lines are aggregated in one pass. Otherwise lines are
+    first summed per (day, customer), which map-side combining makes cheap
+    and which turns even the largest account into at most one row per day,
+    and only those sums meet the fan-out table.
 
     ``days_wanted`` (a ``date_key`` column bounded by the calendar) restricts
     the work to those days before any shuffle.
@@ -129,18 +136,24 @@ def daily_gross_sales(
         .withColumn("date_key", calendar_key("transaction_date", start, days))
     )
     if days_wanted is not None:
-        lines = lines.join(F.broadcast(days_wanted.select("date_key").distinct()), "date_key", "left_semi")
+        lines = lines.join(F.broadcast(days_wanted.select("date_key")), "date_key", "left_semi")
+    weighted = F.col("line_revenue") * F.coalesce(F.col("fanout"), F.lit(1))
+    if fanout_rows is not None and fanout_rows <= FANOUT_BROADCAST_ROWS:
+        return (
+            lines.join(F.broadcast(fanout), "customer_id", "left")
+            .groupBy("date_key")
+            .agg(
+                F.sum(weighted).cast("decimal(30,4)").alias("gross_revenue"),
+                F.count_distinct("invoice_no").alias("gross_orders"),
+            )
+        )
     per_customer = lines.groupBy("date_key", "customer_id").agg(
-        F.sum("line_revenue").alias("_revenue")
+        F.sum("line_revenue").alias("line_revenue")
     )
     revenue = (
         per_customer.join(fanout, "customer_id", "left")
         .groupBy("date_key")
-        .agg(
-            F.sum(F.col("_revenue") * F.coalesce(F.col("fanout"), F.lit(1)))
-            .cast("decimal(30,4)")
-            .alias("gross_revenue")
-        )
+        .agg(F.sum(weighted).cast("decimal(30,4)").alias("gross_revenue"))
     )
     orders = lines.groupBy("date_key").agg(F.count_distinct("invoice_no").alias("gross_orders"))
     return revenue.join(orders, "date_key", "full").select(

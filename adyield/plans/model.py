@@ -12,6 +12,7 @@ import datetime as _dt
 from decimal import Decimal
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield import config
@@ -19,6 +20,19 @@ from adyield.operators import attribution, dimensions, metrics, sales
 from adyield.sources.readers import Inputs, read_inputs
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep one of the small frames every report reuses.
+
+    The campaign list, the bridge, the merged rates, the daily aggregates and
+    the performance fact are bounded by the calendar or the campaign list,
+    and many later plans read them; they are cached (memory, spilling to
+    disk) on first use so those plans read the rows instead of re-deriving
+    them. Their lineage is short and deterministic, so a lost cached block is
+    simply recomputed.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class CampaignModel:
     """All tables of the warehouse, derived from the three inputs."""
 
@@ -72,11 +86,16 @@ class CampaignModel:
 
     @cached_property
     def accepted_campaigns(self) -> DataFrame:
-        return dimensions.accepted_campaigns(self.campaigns)
+        return materialize(dimensions.accepted_campaigns(self.campaigns))
 
     @cached_property
     def dim_campaign(self) -> DataFrame:
-        return dimensions.dim_campaign(self.campaigns)
+        return dimensions.with_unknown_member(
+            self.accepted_campaigns.select(
+                "campaign_key", "campaign_name", "channel", "start_date", "end_date", "spend_usd"
+            ),
+            dimensions.UNKNOWN_CAMPAIGN,
+        )
 
     # -- sales -------------------------------------------------------------
     @cached_property
@@ -93,19 +112,27 @@ class CampaignModel:
 
     @cached_property
     def fanout(self) -> DataFrame:
-        return sales.customer_fanout(self.raw)
+        return materialize(sales.customer_fanout(self.raw))
+
+    @cached_property
+    def fanout_rows(self) -> int:
+        return self.fanout.count()
 
     @cached_property
     def daily_sales_all(self) -> DataFrame:
         """Fact-level gross revenue and invoices of every calendar day with lines."""
         lines = sales.stage_transactions(sales.lines_in_calendar(self.raw, self.start, self.days))
-        return sales.daily_gross_sales(lines, self.fanout, None, self.start, self.days)
+        return materialize(
+            sales.daily_gross_sales(lines, self.fanout, None, self.start, self.days, self.fanout_rows)
+        )
 
     @cached_property
     def daily_sales_owned(self) -> DataFrame:
         """As ``daily_sales_all``, restricted to campaign-owned days before any shuffle."""
         lines = sales.stage_transactions(sales.lines_in_calendar(self.raw, self.start, self.days))
-        return sales.daily_gross_sales(lines, self.fanout, self.bridge, self.start, self.days)
+        return materialize(
+            sales.daily_gross_sales(lines, self.fanout, self.bridge, self.start, self.days, self.fanout_rows)
+        )
 
     # -- attribution -------------------------------------------------------
     @cached_property
@@ -114,7 +141,7 @@ class CampaignModel:
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return attribution.bridge_date_to_campaign(self.matches)
+        return materialize(attribution.bridge_date_to_campaign(self.matches))
 
     @cached_property
     def active_days(self) -> DataFrame:
@@ -122,7 +149,7 @@ class CampaignModel:
 
     @cached_property
     def merged_rates(self) -> DataFrame:
-        return attribution.merge_daily_rates(self.rates)
+        return materialize(attribution.merge_daily_rates(self.rates))
 
     @cached_property
     def campaign_daily_sales(self) -> DataFrame:
@@ -130,8 +157,10 @@ class CampaignModel:
 
     @cached_property
     def perf(self) -> DataFrame:
-        return attribution.fact_campaign_performance(
-            self.bridge, self.accepted_campaigns, self.daily_sales_owned, self.merged_rates, self.rate
+        return materialize(
+            attribution.fact_campaign_performance(
+                self.bridge, self.accepted_campaigns, self.daily_sales_owned, self.merged_rates, self.rate
+            )
         )
 
     # -- summaries ---------------------------------------------------------

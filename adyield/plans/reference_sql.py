@@ -230,7 +230,7 @@ DATASET_OVERVIEW = _BASE + """SELECT (SELECT CAST(count(*) AS BIGINT) FROM perf)
 
 CAMPAIGN_PREVIEW = _BASE + "SELECT * FROM campaign_summary_final ORDER BY campaign_key LIMIT 5"
 
-CHANNEL_ROAS_RANKING = _BASE + """SELECT CAST(row_number() OVER (ORDER BY roas DESC NULLS LAST, channel) AS INTEGER) AS position,
+CHANNEL_ROAS_RANKING = _BASE + """SELECT CAST(row_number() OVER (ORDER BY roas DESC NULLS LAST, channel NULLS LAST) AS INTEGER) AS position,
   channel, total_spend, total_revenue, roas FROM channel_summary"""
 
 CHANNEL_ROAS_ENTRY = CHANNEL_ROAS_RANKING
@@ -246,7 +246,7 @@ CAMPAIGN_ROAS_RANKING = _BASE + """SELECT CAST(row_number() OVER (ORDER BY roas
   campaign_key, campaign_name, channel, roas FROM campaign_summary_final"""
 
 CHANNEL_INDEX = _BASE + """SELECT campaign_key, channel,
-  CAST(dense_rank() OVER (ORDER BY channel) AS INTEGER) AS channel_slot,
+  CAST(CASE WHEN channel IS NOT NULL THEN dense_rank() OVER (ORDER BY channel NULLS LAST) END AS INTEGER) AS channel_slot,
   CAST((SELECT count(DISTINCT channel) FROM campaign_summary_final) AS INTEGER) AS channel_count
 FROM campaign_summary_final"""
 
