@@ -81,6 +81,15 @@ def _check_each_file(spark: SparkSession, df: DataFrame, declared: T.StructType,
         raise SchemaMismatch(f"{name}: " + "; ".join(f"{r.path}: {r.problem}" for r in bad))
 
 
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType, name: str) -> None:
+    """Check a list of Parquet files against ``declared`` (merged types, then each footer)."""
+    if not files:
+        return
+    merged = spark.read.option("mergeSchema", "true").parquet(*files)
+    check_schema(merged.schema, declared, name)
+    _check_each_file(spark, merged, declared, name)
+
+
 def read_validated(
     spark: SparkSession, path: str, declared: T.StructType, name: str, per_file: bool = True
 ) -> DataFrame:
