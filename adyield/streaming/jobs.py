@@ -79,6 +79,11 @@ def file_stream(
     return reader.parquet(source_dir)
 
 
+def batch_files(batch: DataFrame) -> list[str]:
+    """Files a micro-batch read (a handful: the trigger caps them)."""
+    return [r.path for r in batch.select(F.input_file_name().alias("path")).distinct().collect()]
+
+
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -106,7 +111,7 @@ def land_raw(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        check_files(spark, batch.inputFiles(), schemas.RAW_TRANSACTIONS, f"raw batch {batch_id}")
+        check_files(spark, batch_files(batch), schemas.RAW_TRANSACTIONS, f"raw batch {batch_id}")
         ledger.commit(batch_id, {"raw": ledger.write(batch_id, "raw", batch)})
 
     stream = file_stream(spark, source_dir, schemas.RAW_TRANSACTIONS, max_files_per_trigger)

@@ -10,7 +10,7 @@ os.environ.setdefault("TZ", "UTC")
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from adyield.session import build_session  # noqa: E402
+from adyield.session import build_session
 
 
 def data_dir(name: str) -> str:
