@@ -138,44 +138,44 @@ def raw_quality_profile(
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
 ) -> DataFrame:
-    """(metric, value) counts of missing values, returns, repeats and unplaceable dates."""
+    """(metric, value) counts of missing values, returns, repeats and unplaceable dates.
+
+    One pass: lines are grouped on their eight source columns (map-side
+    combined), which gives the distinct counts directly; every other metric
+    is a property of the group key, so it is summed from the group sizes.
+    """
     day = F.to_date("invoicedate")
     first, last = F.lit(start), F.lit(config.calendar_end(start, days))
+    groups = raw.groupBy(*RAW_SOURCE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("loaded_at").alias("_loads")
+    )
+    n = F.col("_n")
+
+    def lines_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
     simple = [
-        ("rows", F.count(F.lit(1))),
-        *[(f"null_{c}", F.count_if(F.col(c).isNull())) for c in RAW_SOURCE_COLUMNS],
-        ("negative_quantity", F.count_if(F.col("quantity") < 0)),
-        ("zero_price", F.count_if(F.col("price") == 0)),
-        ("negative_price", F.count_if(F.col("price") < 0)),
-        ("cancellation_lines", F.count_if(F.col("invoice").startswith("C"))),
-        ("outside_calendar", F.count_if(F.col("invoicedate").isNotNull() & ((day < first) | (day > last)))),
+        ("rows", F.coalesce(F.sum(n), F.lit(0))),
+        *[(f"null_{c}", lines_where(F.col(c).isNull())) for c in RAW_SOURCE_COLUMNS],
+        ("negative_quantity", lines_where(F.col("quantity") < 0)),
+        ("zero_price", lines_where(F.col("price") == 0)),
+        ("negative_price", lines_where(F.col("price") < 0)),
+        ("cancellation_lines", lines_where(F.col("invoice").startswith("C"))),
     ]
-    counts = raw.agg(*[expr.alias(name) for name, expr in simple])
-    # One shuffle gives both distinct counts: group the eight source columns,
-    # counting the distinct load times inside each group.
-    groups = raw.groupBy(*RAW_SOURCE_COLUMNS).agg(F.count_distinct("loaded_at").alias("_loads"))
-    distinct = groups.agg(
-        F.count(F.lit(1)).alias("_distinct8"), F.coalesce(F.sum("_loads"), F.lit(0)).alias("_distinct9")
-    )
-    stacked = reduce(
-        DataFrame.unionByName,
-        [counts.select(F.lit(name).alias("metric"), F.col(name).cast("bigint").alias("value")) for name, _ in simple]
-        + [
-            distinct.select(F.lit("_distinct8").alias("metric"), F.col("_distinct8").cast("bigint").alias("value")),
-            distinct.select(F.lit("_distinct9").alias("metric"), F.col("_distinct9").cast("bigint").alias("value")),
-        ],
+    totals = groups.agg(
+        *[expr.alias(name) for name, expr in simple],
+        F.count(F.lit(1)).alias("_distinct8"),
+        F.coalesce(F.sum("_loads"), F.lit(0)).alias("_distinct9"),
+        lines_where(F.col("invoicedate").isNotNull() & ((day < first) | (day > last))).alias("outside_calendar"),
     )
-    wide = stacked.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
-                         for m in [n for n, _ in simple] + ["_distinct8", "_distinct9"]])
     repeat = F.col("rows") - F.col("_distinct9")
     redelivered = F.col("rows") - F.col("_distinct8") - repeat
-    ordered = [n for n, _ in simple if n != "outside_calendar"]
-    entries = [F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in ordered] + [
+    entries = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name, _ in simple] + [
         F.struct(F.lit("repeat_rows").alias("metric"), repeat.alias("value")),
         F.struct(F.lit("redelivered_rows").alias("metric"), redelivered.alias("value")),
         F.struct(F.lit("outside_calendar").alias("metric"), F.col("outside_calendar").alias("value")),
     ]
-    return wide.select(F.inline(F.array(*entries))).select("metric", F.col("value").cast("bigint"))
+    return totals.select(F.inline(F.array(*entries))).select("metric", F.col("value").cast("bigint"))
 
 
 def duplicate_lines_report(raw: DataFrame) -> DataFrame:

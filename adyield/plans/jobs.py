@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import analysis, attribution, checks, dimensions, reports
 from adyield.plans import modeling, warehouse
-from adyield.plans.model import CampaignModel
+from adyield.plans.model import CampaignModel, model_for
 from adyield.sources.readers import read_inputs, read_raw_transactions, table_path
 from adyield.sources.store import TableStore
 
 
 def _model(spark: SparkSession, folder: str) -> CampaignModel:
-    return CampaignModel.from_folder(spark, folder)
+    return model_for(spark, folder)
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -245,8 +245,12 @@ def spend_drift_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then report every validation check as pass / fail."""
-    built = warehouse.build_warehouse(spark, folder, warehouse.default_root(spark))
+    """Report every validation check, as pass / fail, over a full build of the inputs.
+
+    The latest complete build of exactly these inputs is checked; tables it
+    lacks are built first.
+    """
+    built = warehouse.build_warehouse(spark, folder, warehouse.default_root(spark), resume=True)
     return warehouse.health_report(built)
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adyield import config
 from adyield.operators import attribution, dimensions, metrics, sales
-from adyield.sources.readers import Inputs, read_inputs
+from adyield.sources.readers import Inputs, read_inputs, table_path
+from adyield.sources.store import TableStore
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -176,6 +177,14 @@ class CampaignModel:
     def program_totals(self) -> DataFrame:
         return metrics.program_totals(self.perf)
 
+    def release(self) -> None:
+        """Drop the cached frames of this model."""
+        for name in ("accepted_campaigns", "bridge", "merged_rates", "fanout", "daily_sales_all",
+                     "daily_sales_owned", "perf"):
+            frame = self.__dict__.get(name)
+            if frame is not None:
+                frame.unpersist()
+
     def warehouse_tables(self) -> dict[str, DataFrame]:
         """The seven stored tables, in reporting order."""
         return {
@@ -187,3 +196,27 @@ class CampaignModel:
             "bridge_date_to_campaign": self.bridge,
             "fact_campaign_performance": self.perf,
         }
+
+
+_OPEN_MODELS: dict = {}
+_MAX_OPEN_MODELS = 4
+
+
+def model_for(spark: SparkSession, folder: str, **params) -> CampaignModel:
+    """The model of the inputs in ``folder``, shared by the jobs of one session.
+
+    Reports on the same inputs then share one set of DataFrames (and their
+    cached frames) instead of re-deriving them. The key includes a
+    fingerprint of the input files, so new or rewritten files get a fresh
+    model; the least recently used models are released.
+    """
+    paths = [table_path(folder, n) for n in ("raw_transactions", "campaigns", "daily_rates")]
+    files = TableStore(spark, folder).fingerprint(paths)
+    key = (spark.sparkContext.applicationId, folder, tuple(files), tuple(sorted(params.items())))
+    model = _OPEN_MODELS.pop(key, None)
+    if model is None:
+        model = CampaignModel.from_folder(spark, folder, **params)
+    _OPEN_MODELS[key] = model
+    while len(_OPEN_MODELS) > _MAX_OPEN_MODELS:
+        _OPEN_MODELS.pop(next(iter(_OPEN_MODELS))).release()
+    return model

@@ -47,14 +47,7 @@ def default_root(spark: SparkSession) -> str:
 
 def _fingerprint(store: TableStore, paths: list[str], params: dict) -> str:
     """Hash of the input files (name, size, modification time) and parameters."""
-    entries = []
-    for path in paths:
-        fs, p = store._fs(path)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
-    body = json.dumps({"files": sorted(entries), "params": params}, sort_keys=True, default=str)
+    body = json.dumps({"files": store.fingerprint(paths), "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(body.encode("utf-8")).hexdigest()[:16]
 
 

@@ -70,6 +70,20 @@ class TableStore:
         finally:
             stream.close()
 
+    def fingerprint(self, paths: list[str]) -> list[tuple]:
+        """(file, size, modification time) of every file under ``paths``."""
+        entries = []
+        for path in paths:
+            fs, p = self._fs(path)
+            if not fs.exists(p):
+                entries.append((path, -1, -1))
+                continue
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                status = files.next()
+                entries.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+        return sorted(entries)
+
     # -- tables ----------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
