@@ -88,15 +88,16 @@ def customer_regions(customers: DataFrame) -> DataFrame:
 
 
 def _with_region(partial: DataFrame, regions: DataFrame) -> DataFrame:
-    """Fan partial sums out to the customer's regions; unknown customers -> 'Unknown'."""
-    return partial.join(regions, "customer_id", "left").select(
-        "*",
-        F.when(F.col("customer_id").isNull(), F.lit(config.UNKNOWN_REGION))
-        .otherwise(F.col("region"))
-        .alias("_region"),
-    ).drop("region").withColumnRenamed("_region", "region").withColumn(
-        "_k", F.coalesce(F.col("_k"), F.lit(1)).cast("bigint")
-    )
+    """Fan partial sums out to the customer's regions; unknown customers -> 'Unknown'.
+
+    Guest lines (NULL customer id, a fifth of all lines or more) skip the
+    lookup entirely instead of meeting in one shuffle partition.
+    """
+    guests = partial.where(F.col("customer_id").isNull()).withColumn(
+        "region", F.lit(config.UNKNOWN_REGION)
+    ).withColumn("_k", F.lit(1).cast("bigint"))
+    known = partial.where(F.col("customer_id").isNotNull()).join(regions, "customer_id")
+    return guests.unionByName(known)
 
 
 def region_revenue_by_campaign(

@@ -111,13 +111,18 @@ def fact_row_reconciliation(raw: DataFrame, sales: DataFrame, customers: DataFra
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= 2)
     )
-    fanned_lines = raw.join(fanned.select("customer_id"), "customer_id", "left_semi")
+    # Lines per customer are pre-aggregated, so no line is shuffled by
+    # customer id (one account can hold a large share of all lines).
+    per_customer = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    fanned_lines = per_customer.join(fanned.select("customer_id"), "customer_id")
     stacked = metric_rows(
         [
             ("raw_rows", raw, F.count(F.lit(1))),
             ("fact_rows", sales, F.count(F.lit(1))),
             ("fanned_customers", fanned, F.count(F.lit(1))),
-            ("fanned_lines", fanned_lines, F.count(F.lit(1))),
+            ("fanned_lines", fanned_lines, F.sum("_lines")),
         ],
         "metric",
         "value",

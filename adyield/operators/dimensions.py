@@ -143,6 +143,15 @@ def dim_product(raw: DataFrame) -> DataFrame:
     )
 
 
+def _rejection_reason():
+    per_key = Window.partitionBy("campaign_key")
+    return (
+        F.when(F.col("campaign_key") == config.UNKNOWN_KEY, F.lit("reserved_key"))
+        .when(F.count(F.lit(1)).over(per_key) > 1, F.lit("duplicate_key"))
+        .when(F.col("spend_usd").isNull(), F.lit("null_budget"))
+    )
+
+
 def campaign_list_validation(campaigns: DataFrame) -> DataFrame:
     """Accept or reject each campaign row with the first reason that applies.
 
@@ -150,17 +159,16 @@ def campaign_list_validation(campaigns: DataFrame) -> DataFrame:
     budget. Names, channels and windows are not judged; a NULL or reversed
     window simply never matches a day.
     """
-    per_key = Window.partitionBy("campaign_key")
-    reason = (
-        F.when(F.col("campaign_key") == config.UNKNOWN_KEY, F.lit("reserved_key"))
-        .when(F.count(F.lit(1)).over(per_key) > 1, F.lit("duplicate_key"))
-        .when(F.col("spend_usd").isNull(), F.lit("null_budget"))
-    )
-    return campaigns.select("campaign_key", reason.alias("reason")).select(
+    return campaigns.select("campaign_key", _rejection_reason().alias("reason")).select(
         "campaign_key", F.col("reason").isNull().alias("accepted"), "reason"
     )
 
 
+def rejected_campaigns(campaigns: DataFrame) -> DataFrame:
+    """The rejected campaign rows, unchanged, with their reason (the side output)."""
+    return campaigns.select("*", _rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
 def accepted_campaigns(campaigns: DataFrame) -> DataFrame:
     """Campaign rows that pass ``campaign_list_validation``, values unchanged."""
     per_key = Window.partitionBy("campaign_key")

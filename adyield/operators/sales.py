@@ -29,6 +29,29 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+# Number of shuffle keys NULL lookup keys are spread over.
+NULL_KEY_SPREAD = 4096
+
+
+def _lookup_key(col: str, spread: int = NULL_KEY_SPREAD):
+    """Join key that spreads NULL natural keys over ``spread`` non-matching values.
+
+    A NULL never matches a dimension row, but in a shuffle join every NULL
+    key would land in one partition (guest checkouts are a fifth of all lines
+    or more). The key is (is_null, value): NULL rows get (true, a hash of the
+    line) and dimension rows (false, value), so NULL rows spread out and still
+    match nothing.
+    """
+    value = F.col(col).cast("string")
+    spread_value = F.pmod(F.xxhash64(*[F.col(c) for c in ("invoice_no", "stock_code", "quantity", "unit_price")]),
+                          F.lit(spread)).cast("string")
+    return F.struct(F.col(col).isNull().alias("missing"), F.coalesce(value, spread_value).alias("value"))
+
+
+def _dimension_key(col: str):
+    return F.struct(F.lit(False).alias("missing"), F.col(col).cast("string").alias("value"))
+
+
 def fact_sales(
     staged: DataFrame,
     customers: DataFrame,
@@ -42,19 +65,21 @@ def fact_sales(
     the id alone, so a customer with k countries yields k fact rows per line.
     Customer and product dimensions grow with the data, so no broadcast is
     forced: adaptive execution broadcasts them when their measured size
-    allows and otherwise splits skewed partitions (a wholesale account or the
-    NULL customer id) across tasks.
+    allows and otherwise splits skewed partitions (a wholesale account)
+    across tasks. NULL lookup keys are spread over many partitions.
     """
     customer_keys = customers.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "customer_key"
+        _dimension_key("customer_id").alias("_ck"), "customer_key"
     )
     product_keys = products.where(F.col("stock_code").isNotNull()).select(
-        "stock_code", "product_key"
+        _dimension_key("stock_code").alias("_pk"), "product_key"
+    )
+    lines = staged.withColumn("date_key", calendar_key("transaction_date", start, days)).select(
+        "*", _lookup_key("customer_id").alias("_ck"), _lookup_key("stock_code").alias("_pk")
     )
     return (
-        staged.withColumn("date_key", calendar_key("transaction_date", start, days))
-        .join(product_keys, "stock_code", "left")
-        .join(customer_keys, "customer_id", "left")
+        lines.join(product_keys, "_pk", "left")
+        .join(customer_keys, "_ck", "left")
         .select(
             "date_key",
             F.coalesce("customer_key", F.lit(config.UNKNOWN_KEY)).cast("bigint").alias("customer_key"),

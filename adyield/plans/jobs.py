@@ -68,8 +68,7 @@ def campaign_list_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted / rejected flag per campaign row; rejected rows published aside."""
     m = _model(spark, folder)
     result = m.campaign_validation
-    rejected = m.campaigns.join(result.where("NOT accepted").select("campaign_key", "reason"), "campaign_key")
-    _store(spark).write_and_publish("rejected_campaigns", rejected)
+    _store(spark).write_and_publish("rejected_campaigns", dimensions.rejected_campaigns(m.campaigns))
     return result
 
 
