@@ -52,20 +52,32 @@ def _dimension_key(col: str):
     return F.struct(F.lit(False).alias("missing"), F.col(col).cast("string").alias("value"))
 
 
+# Largest dimension (rows) broadcast to the sales lines; beyond it the lines
+# are shuffled to the dimension.
+DIMENSION_BROADCAST_ROWS = 2_000_000
+
+
+def _sized(dim: DataFrame, rows: int | None) -> DataFrame:
+    return F.broadcast(dim) if rows is not None and rows <= DIMENSION_BROADCAST_ROWS else dim
+
+
 def fact_sales(
     staged: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
 ) -> DataFrame:
     """Resolve date, customer and product to surrogate keys; never drop a line.
 
     The calendar key is computed from the date. The customer lookup joins on
     the id alone, so a customer with k countries yields k fact rows per line.
-    Customer and product dimensions grow with the data, so no broadcast is
-    forced: adaptive execution broadcasts them when their measured size
-    allows and otherwise splits skewed partitions (a wholesale account)
+    Customer and product dimensions grow with the data: each is broadcast
+    only when its counted size (``customer_rows``, ``product_rows``) is at
+    most ``DIMENSION_BROADCAST_ROWS``; otherwise the lines are shuffled to it
+    and adaptive execution splits skewed partitions (a wholesale account)
     across tasks. NULL lookup keys are spread over many partitions.
     """
     customer_keys = customers.where(F.col("customer_id").isNotNull()).select(
@@ -78,8 +90,8 @@ def fact_sales(
         "*", _lookup_key("customer_id").alias("_ck"), _lookup_key("stock_code").alias("_pk")
     )
     return (
-        lines.join(product_keys, "_pk", "left")
-        .join(customer_keys, "_ck", "left")
+        lines.join(_sized(product_keys, product_rows), "_pk", "left")
+        .join(_sized(customer_keys, customer_rows), "_ck", "left")
         .select(
             "date_key",
             F.coalesce("customer_key", F.lit(config.UNKNOWN_KEY)).cast("bigint").alias("customer_key"),

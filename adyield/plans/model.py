@@ -105,7 +105,10 @@ class CampaignModel:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return sales.fact_sales(self.staged, self.dim_customer, self.dim_product, self.start, self.days)
+        return sales.fact_sales(
+            self.staged, self.dim_customer, self.dim_product, self.start, self.days,
+            self.dim_customer.count(), self.dim_product.count(),
+        )
 
     @cached_property
     def sales_with_campaign(self) -> DataFrame:

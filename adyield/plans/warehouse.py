@@ -113,8 +113,9 @@ def build_warehouse(
         if name == "dim_product":
             return model.dim_product
         if name == "fact_sales":
+            customers, products = built.read("dim_customer"), built.read("dim_product")
             return sales.fact_sales(
-                model.staged, built.read("dim_customer"), built.read("dim_product"), model.start, model.days
+                model.staged, customers, products, model.start, model.days, customers.count(), products.count()
             )
         if name == "campaign_validation":
             return model.campaign_validation
