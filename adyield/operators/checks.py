@@ -138,6 +138,15 @@ def fact_row_reconciliation(raw: DataFrame, sales: DataFrame, customers: DataFra
     )
 
 
+def line_fingerprint(columns: list[str]) -> Column:
+    """32-byte SHA-256 of a line's values (NULL distinct from any text).
+
+    Grouping on it instead of on the columns themselves keeps the shuffle
+    small when lines carry long free text.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+
+
 def raw_quality_profile(
     raw: DataFrame,
     start: _dt.date = config.CALENDAR_START,
@@ -145,37 +154,36 @@ def raw_quality_profile(
 ) -> DataFrame:
     """(metric, value) counts of missing values, returns, repeats and unplaceable dates.
 
-    One pass: lines are grouped on their eight source columns (map-side
-    combined), which gives the distinct counts directly; every other metric
-    is a property of the group key, so it is summed from the group sizes.
+    One pass: lines are grouped on a fingerprint of their eight source
+    columns (map-side combined), which gives the distinct counts; every
+    other metric is a property of the line, summed per group and then
+    overall.
     """
     day = F.to_date("invoicedate")
     first, last = F.lit(start), F.lit(config.calendar_end(start, days))
-    groups = raw.groupBy(*RAW_SOURCE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct("loaded_at").alias("_loads")
-    )
-    n = F.col("_n")
-
-    def lines_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
-
-    simple = [
-        ("rows", F.coalesce(F.sum(n), F.lit(0))),
-        *[(f"null_{c}", lines_where(F.col(c).isNull())) for c in RAW_SOURCE_COLUMNS],
-        ("negative_quantity", lines_where(F.col("quantity") < 0)),
-        ("zero_price", lines_where(F.col("price") == 0)),
-        ("negative_price", lines_where(F.col("price") < 0)),
-        ("cancellation_lines", lines_where(F.col("invoice").startswith("C"))),
+    flags = [
+        *[(f"null_{c}", F.col(c).isNull()) for c in RAW_SOURCE_COLUMNS],
+        ("negative_quantity", F.col("quantity") < 0),
+        ("zero_price", F.col("price") == 0),
+        ("negative_price", F.col("price") < 0),
+        ("cancellation_lines", F.col("invoice").startswith("C")),
+        ("outside_calendar", F.col("invoicedate").isNotNull() & ((day < first) | (day > last))),
     ]
+    groups = raw.groupBy(line_fingerprint(RAW_SOURCE_COLUMNS).alias("_fp")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("loaded_at").alias("_loads"),
+        *[F.count_if(flag).alias(name) for name, flag in flags],
+    )
     totals = groups.agg(
-        *[expr.alias(name) for name, expr in simple],
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in flags],
         F.count(F.lit(1)).alias("_distinct8"),
         F.coalesce(F.sum("_loads"), F.lit(0)).alias("_distinct9"),
-        lines_where(F.col("invoicedate").isNotNull() & ((day < first) | (day > last))).alias("outside_calendar"),
     )
     repeat = F.col("rows") - F.col("_distinct9")
     redelivered = F.col("rows") - F.col("_distinct8") - repeat
-    entries = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name, _ in simple] + [
+    ordered = ["rows"] + [name for name, _ in flags if name != "outside_calendar"]
+    entries = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in ordered] + [
         F.struct(F.lit("repeat_rows").alias("metric"), repeat.alias("value")),
         F.struct(F.lit("redelivered_rows").alias("metric"), redelivered.alias("value")),
         F.struct(F.lit("outside_calendar").alias("metric"), F.col("outside_calendar").alias("value")),
