@@ -159,56 +159,69 @@ def channel_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign day's spend, revenue, conversions, clicks and impressions with channel and campaign name."""
     m = _model(spark, folder)
     return reports.daily_performance(m.perf, m.dim_campaign)
 
 
 def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of performance rows, summarised campaigns and channels, in one row."""
     m = _model(spark, folder)
     return reports.dataset_overview(m.perf, m.campaign_summary, m.channel_summary)
 
 
 def campaign_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five campaign summary rows with the smallest keys."""
     return reports.campaign_preview(_model(spark, folder).campaign_summary)
 
 
 def channel_roas_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels by return on ad spend, best first (NULL last, ties by channel)."""
     return reports.channel_roas_ranking(_model(spark, folder).channel_summary)
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and attributed revenue summed per campaign day."""
     return reports.daily_totals(_model(spark, folder).perf)
 
 
 def revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily attributed revenue with its trailing seven-row mean."""
     return reports.revenue_moving_average(reports.daily_totals(_model(spark, folder).perf))
 
 
 def campaign_roas_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns by return on ad spend, weakest first (NULL last, ties by key)."""
     return reports.campaign_roas_ranking(_model(spark, folder).campaign_summary)
 
 
 def channel_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's channel as a slot in the sorted channel list, with the channel count."""
     return reports.channel_index(_model(spark, folder).campaign_summary)
 
 
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks and conversions with each stage's share of the previous one."""
     return reports.conversion_funnel(_model(spark, folder).perf)
 
 
 def campaign_break_even(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign against revenue = spend, with a conversions weight and a shared axis bound."""
     return reports.campaign_break_even(_model(spark, folder).campaign_summary)
 
 
 def program_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Programme spend, attributed revenue, conversions and blended ROAS."""
     return _model(spark, folder).program_totals
 
 
 def channel_roas_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Best and worst campaign by ROAS within each channel."""
     return reports.channel_roas_spread(_model(spark, folder).campaign_summary)
 
 
 def channel_spend_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's share of programme spend and attributed revenue."""
     return reports.channel_spend_share(_model(spark, folder).channel_summary)
 
 
@@ -226,19 +239,23 @@ def campaign_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the seven warehouse tables as defined (dimensions include their -1 rows)."""
     return checks.table_row_counts(_model(spark, folder).warehouse_tables())
 
 
 def earliest_performance_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The five earliest campaign days, to confirm dates are populated."""
     return checks.earliest_performance_rows(_model(spark, folder).perf)
 
 
 def budget_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed daily spend against budget per (name, channel, budget), with ROAS, CTR % and CPC."""
     m = _model(spark, folder)
     return checks.budget_reconciliation(m.perf, m.dim_campaign)
 
 
 def spend_drift_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each campaign's summed rounded daily spend misses its budget, and whether within tolerance."""
     m = _model(spark, folder)
     return checks.spend_drift_by_campaign(m.perf, m.accepted_campaigns)
 
@@ -266,37 +283,45 @@ def warehouse_build_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact rows against raw lines, with the difference explained by customer fan-out."""
     m = _model(spark, folder)
     return checks.fact_row_reconciliation(m.raw, m.fact_sales, m.dim_customer)
 
 
 def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers seen with several countries, whose lines the sales fact repeats."""
     return checks.customer_country_conflicts(_model(spark, folder).raw)
 
 
 def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of missing values, returns, zero or negative prices, repeats, re-deliveries and unplaceable dates."""
     m = _model(spark, folder)
     return checks.raw_quality_profile(m.raw, m.start, m.days)
 
 
 def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that occur more than once, with copy counts and first and last load times."""
     return checks.duplicate_lines_report(_model(spark, folder).raw)
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC load day: lines, lines loaded over a day after invoice time, and the largest lag in days."""
     return checks.late_arrivals_report(_model(spark, folder).raw)
 
 
 def rates_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate-feed records counted under each defect they show."""
     m = _model(spark, folder)
     return checks.rates_quality_report(m.rates, m.campaigns)
 
 
 def campaign_overlap_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days several campaigns want: winner, runner-up and whether a budget tie decided."""
     return checks.campaign_overlap_conflicts(_model(spark, folder).matches)
 
 
 def campaign_schedule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted campaign's scheduled days, days inside the calendar, days owned and days lost."""
     m = _model(spark, folder)
     return checks.campaign_schedule_coverage(m.accepted_campaigns, m.bridge, m.start, m.days)
 
@@ -305,46 +330,55 @@ def campaign_schedule_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribution_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month, the gross revenue and the share of it on campaign-owned days."""
     m = _model(spark, folder)
     return analysis.attribution_coverage_by_month(m.daily_sales_all, m.dim_date, m.bridge)
 
 
 def monthly_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel spend, revenue, conversions and ROAS per calendar month."""
     m = _model(spark, folder)
     return analysis.monthly_channel_performance(m.perf, m.dim_campaign)
 
 
 def weekday_weekend_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel spend, revenue and ROAS on weekend against weekday campaign days."""
     m = _model(spark, folder)
     return analysis.weekday_weekend_performance(m.perf, m.dim_campaign)
 
 
 def region_revenue_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows, gross revenue and invoices per (campaign or -1, customer region)."""
     m = _model(spark, folder)
     return analysis.region_revenue_by_campaign(m.staged, m.dim_customer, m.bridge, m.start, m.days)
 
 
 def customer_value_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, invoices, fact rows and gross revenue per customer region."""
     m = _model(spark, folder)
     return analysis.customer_value_by_region(m.staged, m.dim_customer)
 
 
 def campaign_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest gross revenue on each campaign's days."""
     m = _model(spark, folder)
     return analysis.campaign_top_products(m.staged, m.fanout, m.bridge, 10, m.start, m.days)
 
 
 def cancellation_share_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned lines and value against gross sales per campaign (or -1)."""
     m = _model(spark, folder)
     return analysis.cancellation_share_by_campaign(m.staged, m.fanout, m.bridge, m.start, m.days)
 
 
 def campaign_revenue_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily gross on a campaign's days against the campaign-free days of the 28 days before."""
     m = _model(spark, folder)
     return analysis.campaign_revenue_lift(m.daily_sales_all, m.dim_date, m.bridge)
 
 
 def new_customers_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose first purchase day is owned by each campaign."""
     m = _model(spark, folder)
     return analysis.new_customers_by_campaign(m.raw, m.bridge, m.start, m.days)
 
@@ -355,11 +389,13 @@ def late_row_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per campaign (small counts exact)."""
     m = _model(spark, folder)
     return analysis.approx_distinct_customers_by_campaign(m.staged, m.bridge, start=m.start, days=m.days)
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated p50, p90 and p99 of line value per channel on campaign days."""
     m = _model(spark, folder)
     return analysis.approx_line_revenue_quantiles(
         m.staged, m.fanout, m.bridge, m.dim_campaign, start=m.start, days=m.days
@@ -367,6 +403,7 @@ def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock codes on at least 1% of lines, with estimated line counts and shares."""
     return analysis.approx_top_products(_model(spark, folder).raw)
 
 
@@ -376,12 +413,15 @@ def performance_export_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested shift of spend from below-blend to above-blend channels at the same total."""
     return modeling.budget_reallocation(_model(spark, folder).channel_summary)
 
 
 def seasonal_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's gross sales against a month-and-weekday baseline of campaign-free days."""
     return modeling.seasonal_baseline(_model(spark, folder))
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """A 28-day forecast of daily gross and attributed revenue."""
     return modeling.revenue_forecast(_model(spark, folder))
