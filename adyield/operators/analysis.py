@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adyield import config
 from adyield.functions.arith import exact_mean, round_div, safe_ratio
 from adyield.functions.calendar import calendar_key
+from adyield.operators.sales import DIMENSION_BROADCAST_ROWS, FANOUT_BROADCAST_ROWS
 
 
 def _keyed_lines(staged: DataFrame, start: _dt.date, days: int) -> DataFrame:
@@ -35,8 +36,14 @@ def _campaign_of(lines: DataFrame, bridge: DataFrame) -> DataFrame:
     ).drop("_owner")
 
 
-def _weight(fanout: DataFrame, partial: DataFrame) -> DataFrame:
+def _bounded(df: DataFrame, rows: int | None, limit: int) -> DataFrame:
+    """Broadcast ``df`` only when its counted size is within ``limit`` rows."""
+    return F.broadcast(df) if rows is not None and rows <= limit else df
+
+
+def _weight(fanout: DataFrame, partial: DataFrame, fanout_rows: int | None = None) -> DataFrame:
     """Attach each row's fan-out (1 for single-country and unknown customers)."""
+    fanout = _bounded(fanout, fanout_rows, FANOUT_BROADCAST_ROWS)
     return partial.join(fanout, "customer_id", "left").withColumn(
         "_k", F.coalesce(F.col("fanout"), F.lit(1)).cast("bigint")
     ).drop("fanout")
@@ -87,7 +94,7 @@ def customer_regions(customers: DataFrame) -> DataFrame:
     )
 
 
-def _with_region(partial: DataFrame, regions: DataFrame) -> DataFrame:
+def _with_region(partial: DataFrame, regions: DataFrame, region_rows: int | None = None) -> DataFrame:
     """Fan partial sums out to the customer's regions; unknown customers -> 'Unknown'.
 
     Guest lines (NULL customer id, a fifth of all lines or more) skip the
@@ -96,6 +103,7 @@ def _with_region(partial: DataFrame, regions: DataFrame) -> DataFrame:
     guests = partial.where(F.col("customer_id").isNull()).withColumn(
         "region", F.lit(config.UNKNOWN_REGION)
     ).withColumn("_k", F.lit(1).cast("bigint"))
+    regions = _bounded(regions, region_rows, DIMENSION_BROADCAST_ROWS)
     known = partial.where(F.col("customer_id").isNotNull()).join(regions, "customer_id")
     return guests.unionByName(known)
 
@@ -106,13 +114,14 @@ def region_revenue_by_campaign(
     bridge: DataFrame,
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
+    customer_rows: int | None = None,
 ) -> DataFrame:
     """Fact rows, gross revenue and invoices per (campaign or -1, customer region)."""
     lines = _campaign_of(_keyed_lines(staged, start, days), bridge)
     partial = lines.groupBy("campaign_key", "customer_id", "invoice_no").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("line_revenue").alias("_revenue")
     )
-    fanned = _with_region(partial, customer_regions(customers))
+    fanned = _with_region(partial, customer_regions(customers), customer_rows)
     return fanned.groupBy("campaign_key", "region").agg(
         F.sum(F.col("_rows") * F.col("_k")).alias("lines"),
         F.sum(F.col("_revenue") * F.col("_k")).cast("decimal(30,4)").alias("gross_revenue"),
@@ -120,12 +129,12 @@ def region_revenue_by_campaign(
     )
 
 
-def customer_value_by_region(staged: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_value_by_region(staged: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
     """Customers, invoices, fact rows and gross revenue per customer region."""
     partial = staged.groupBy("customer_id", "invoice_no").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("line_revenue").alias("_revenue")
     )
-    fanned = _with_region(partial, customer_regions(customers))
+    fanned = _with_region(partial, customer_regions(customers), customer_rows)
     return fanned.groupBy("region").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("invoice_no").alias("invoices"),
@@ -141,6 +150,7 @@ def campaign_top_products(
     n: int = 10,
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
+    fanout_rows: int | None = None,
 ) -> DataFrame:
     """The ``n`` products with the highest gross revenue on each campaign's days."""
     lines = (
@@ -151,7 +161,7 @@ def campaign_top_products(
     partial = lines.groupBy("date_key", "customer_id", "stock_code").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("line_revenue").alias("_revenue")
     )
-    weighted = _campaign_of(_weight(fanout, partial), bridge)
+    weighted = _campaign_of(_weight(fanout, partial, fanout_rows), bridge)
     per_product = weighted.groupBy("campaign_key", "stock_code").agg(
         F.sum(F.col("_revenue") * F.col("_k")).cast("decimal(30,4)").alias("gross_revenue"),
         F.sum(F.col("_rows") * F.col("_k")).alias("lines"),
@@ -170,6 +180,7 @@ def cancellation_share_by_campaign(
     bridge: DataFrame,
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
+    fanout_rows: int | None = None,
 ) -> DataFrame:
     """Returned lines and value against gross sales per campaign (or -1)."""
     q, rev = F.col("quantity"), F.col("line_revenue")
@@ -179,7 +190,7 @@ def cancellation_share_by_campaign(
         F.sum(F.when(q < 0, rev)).alias("_returned"),
         F.sum(F.when(q > 0, rev)).alias("_gross"),
     )
-    weighted = _campaign_of(_weight(fanout, partial), bridge)
+    weighted = _campaign_of(_weight(fanout, partial, fanout_rows), bridge)
     k = F.col("_k")
     per_campaign = weighted.groupBy("campaign_key").agg(
         F.sum(F.col("_rows") * k).alias("lines"),
@@ -279,6 +290,7 @@ def approx_line_revenue_quantiles(
     accuracy: int = 10000,
     start: _dt.date = config.CALENDAR_START,
     days: int = config.CALENDAR_DAYS,
+    fanout_rows: int | None = None,
 ) -> DataFrame:
     """Approximate p50, p90 and p99 of fact-row line value per channel on campaign days.
 
@@ -293,7 +305,7 @@ def approx_line_revenue_quantiles(
         .where(F.col("line_revenue").isNotNull())
         .join(F.broadcast(labels), "date_key")
     )
-    repeated = _weight(fanout, lines).select(
+    repeated = _weight(fanout, lines, fanout_rows).select(
         "channel", "line_revenue", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy")
     )
     q = F.percentile_approx("line_revenue", [0.5, 0.9, 0.99], accuracy)

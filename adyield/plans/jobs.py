@@ -350,25 +350,29 @@ def weekday_weekend_performance(spark: SparkSession, folder: str) -> DataFrame:
 def region_revenue_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows, gross revenue and invoices per (campaign or -1, customer region)."""
     m = _model(spark, folder)
-    return analysis.region_revenue_by_campaign(m.staged, m.dim_customer, m.bridge, m.start, m.days)
+    return analysis.region_revenue_by_campaign(
+        m.staged, m.dim_customer, m.bridge, m.start, m.days, m.dim_customer_rows
+    )
 
 
 def customer_value_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, invoices, fact rows and gross revenue per customer region."""
     m = _model(spark, folder)
-    return analysis.customer_value_by_region(m.staged, m.dim_customer)
+    return analysis.customer_value_by_region(m.staged, m.dim_customer, m.dim_customer_rows)
 
 
 def campaign_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest gross revenue on each campaign's days."""
     m = _model(spark, folder)
-    return analysis.campaign_top_products(m.staged, m.fanout, m.bridge, 10, m.start, m.days)
+    return analysis.campaign_top_products(m.staged, m.fanout, m.bridge, 10, m.start, m.days, m.fanout_rows)
 
 
 def cancellation_share_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Returned lines and value against gross sales per campaign (or -1)."""
     m = _model(spark, folder)
-    return analysis.cancellation_share_by_campaign(m.staged, m.fanout, m.bridge, m.start, m.days)
+    return analysis.cancellation_share_by_campaign(
+        m.staged, m.fanout, m.bridge, m.start, m.days, m.fanout_rows
+    )
 
 
 def campaign_revenue_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +402,7 @@ def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame
     """Estimated p50, p90 and p99 of line value per channel on campaign days."""
     m = _model(spark, folder)
     return analysis.approx_line_revenue_quantiles(
-        m.staged, m.fanout, m.bridge, m.dim_campaign, start=m.start, days=m.days
+        m.staged, m.fanout, m.bridge, m.dim_campaign, start=m.start, days=m.days, fanout_rows=m.fanout_rows
     )
 
 

@@ -81,6 +81,14 @@ class CampaignModel:
     def dim_product(self) -> DataFrame:
         return dimensions.dim_product(self.raw)
 
+    @cached_property
+    def dim_customer_rows(self) -> int:
+        return self.dim_customer.count()
+
+    @cached_property
+    def dim_product_rows(self) -> int:
+        return self.dim_product.count()
+
     @cached_property
     def campaign_validation(self) -> DataFrame:
         return dimensions.campaign_list_validation(self.campaigns)
@@ -107,7 +115,7 @@ class CampaignModel:
     def fact_sales(self) -> DataFrame:
         return sales.fact_sales(
             self.staged, self.dim_customer, self.dim_product, self.start, self.days,
-            self.dim_customer.count(), self.dim_product.count(),
+            self.dim_customer_rows, self.dim_product_rows,
         )
 
     @cached_property
