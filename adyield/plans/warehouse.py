@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from adyield import config
 from adyield.operators import attribution, checks, metrics, sales
-from adyield.plans.model import CampaignModel
+from adyield.plans.model import CampaignModel, model_for
 from adyield.session import shared_dir
 from adyield.sources import schemas
 from adyield.sources.readers import read_inputs, table_path
@@ -96,8 +96,8 @@ def build_warehouse(
     run, without publishing - a staged build that a later ``resume`` run
     completes.
     """
-    inputs = read_inputs(spark, folder, validate=True)
-    model = CampaignModel(spark, inputs, **params)
+    read_inputs(spark, folder, validate=True)
+    model = model_for(spark, folder, **params)
     store = TableStore(spark, root)
     paths = [table_path(folder, n) for n in ("raw_transactions", "campaigns", "daily_rates")]
     build_id = _fingerprint(
@@ -126,7 +126,7 @@ def build_warehouse(
         if name == "daily_rates_merged":
             return model.merged_rates
         if name == "fact_campaign_performance":
-            return _performance_from_fact(built)
+            return model.perf
         raise KeyError(name)
 
     written = 0
@@ -145,8 +145,12 @@ def build_warehouse(
     return built
 
 
-def _performance_from_fact(built: BuiltWarehouse) -> DataFrame:
-    """The performance fact from the written sales fact, bridge and rates."""
+def performance_from_fact(built: BuiltWarehouse) -> DataFrame:
+    """The performance fact re-derived from the written sales fact, bridge and rates.
+
+    The build writes the model's performance fact, which never materialises
+    the sales fact; this is the direct derivation, used to reconcile the two.
+    """
     fact = built.read("fact_sales")
     bridge = built.read("bridge_date_to_campaign")
     daily = (

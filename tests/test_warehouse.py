@@ -89,3 +89,9 @@ def test_rate_upsert_is_idempotent_and_applies_restatements(spark, scratch_dir):
     assert not diff(rows_of_spark(once), rows_of_spark(direct))
     assert not diff(rows_of_spark(twice), rows_of_spark(direct))
     assert once.columns == [f.name for f in schemas.DAILY_RATES.fields]
+
+
+def test_performance_fact_agrees_with_the_written_sales_fact(spark, scratch_dir):
+    built = warehouse.build_warehouse(spark, data_dir("odd"), os.path.join(scratch_dir, "p"))
+    direct = warehouse.performance_from_fact(built)
+    assert not diff(rows_of_spark(built.read("fact_campaign_performance")), rows_of_spark(direct))
