@@ -145,6 +145,25 @@ def build_warehouse(
     return built
 
 
+def register_catalog(built: BuiltWarehouse, database: str) -> list[str]:
+    """Name the build's tables in a catalog database, as external Parquet tables.
+
+    Each table points at the folder the build published, so catalog users
+    (SQL, BI tools) read exactly the published build; replacing an entry
+    drops only its catalog metadata, never data. Returns the table names.
+    """
+    spark = built.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name in config.WAREHOUSE_TABLES:
+        qualified = f"`{database}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        location = built.folders[name].replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        names.append(f"{database}.{name}")
+    return names
+
+
 def performance_from_fact(built: BuiltWarehouse) -> DataFrame:
     """The performance fact re-derived from the written sales fact, bridge and rates.
 

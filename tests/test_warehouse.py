@@ -95,3 +95,15 @@ def test_performance_fact_agrees_with_the_written_sales_fact(spark, scratch_dir)
     built = warehouse.build_warehouse(spark, data_dir("odd"), os.path.join(scratch_dir, "p"))
     direct = warehouse.performance_from_fact(built)
     assert not diff(rows_of_spark(built.read("fact_campaign_performance")), rows_of_spark(direct))
+
+
+def test_catalog_tables_read_the_published_build(spark, scratch_dir):
+    built = warehouse.build_warehouse(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "c"))
+    names = warehouse.register_catalog(built, "marketing_analytics")
+    assert len(names) == 7
+    for name in names:
+        table = name.split(".")[1]
+        assert not diff(rows_of_spark(spark.table(name)), rows_of_spark(built.read(table))), table
+    # Registering again replaces the entries, not the data.
+    warehouse.register_catalog(built, "marketing_analytics")
+    assert spark.table("marketing_analytics.dim_date").count() == 1500
