@@ -47,6 +47,8 @@ DAY_CUSTOMER = T.StructType(
     ]
 )
 DAY_INVOICES = T.StructType([T.StructField("sale_date", T.DateType()), T.StructField("invoice", T.StringType())])
+# Stored form: partitioned by month, so a batch reads only the months it touches.
+DAY_INVOICES_STORED = T.StructType(DAY_INVOICES.fields + [T.StructField("sale_month", T.StringType())])
 CUSTOMER_COUNTRIES = T.StructType(
     [T.StructField("customer_id", T.LongType()), T.StructField("country", T.StringType())]
 )
@@ -153,9 +155,15 @@ def _update_state(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> dict:
         F.count("line_revenue").alias("revenue_lines"),
     )
     batch_invoices = lines.where(F.col("invoice").isNotNull()).select("sale_date", "invoice").distinct()
-    new_invoices = _new_pairs(
-        batch_invoices, ledger.read_all("day_invoices", DAY_INVOICES, before=batch_id), ["sale_date", "invoice"]
+    month = F.date_format("sale_date", "yyyy-MM")
+    # The months of one batch are bounded by the calendar span of the data.
+    months = [r.m for r in batch_invoices.select(month.alias("m")).distinct().collect()]
+    seen = (
+        ledger.read_all("day_invoices", DAY_INVOICES_STORED, before=batch_id, partitioned=True)
+        .where(F.col("sale_month").isin(months))
+        .select("sale_date", "invoice")
     )
+    new_invoices = _new_pairs(batch_invoices, seen, ["sale_date", "invoice"]).withColumn("sale_month", month)
     batch_countries = batch.where(F.col("customer_id").isNotNull()).select("customer_id", "country").distinct()
     new_countries = _new_pairs(
         batch_countries,
@@ -164,14 +172,16 @@ def _update_state(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> dict:
     )
     folders = {
         "day_customer": ledger.write(batch_id, "day_customer", day_customer),
-        "day_invoices": ledger.write(batch_id, "day_invoices", new_invoices),
+        "day_invoices": ledger.write(batch_id, "day_invoices", new_invoices, partition_by=["sale_month"]),
         "customer_countries": ledger.write(batch_id, "customer_countries", new_countries),
     }
     spark = batch.sparkSession
     return {
         "folders": folders,
         "day_customer": spark.read.schema(DAY_CUSTOMER).parquet(folders["day_customer"]),
-        "new_invoices": spark.read.schema(DAY_INVOICES).parquet(folders["day_invoices"]),
+        "new_invoices": spark.read.schema(DAY_INVOICES_STORED).parquet(folders["day_invoices"]).select(
+            "sale_date", "invoice"
+        ),
         "new_countries": spark.read.schema(CUSTOMER_COUNTRIES).parquet(folders["customer_countries"]),
     }
 

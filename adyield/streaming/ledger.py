@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,12 +68,21 @@ class BatchLedger:
         found = self.folders(name, before)
         return found[-1] if found else None
 
-    def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Union of all committed parts of ``name`` (empty with ``schema`` when none)."""
+    def read_all(
+        self, name: str, schema: T.StructType, before: int | None = None, partitioned: bool = False
+    ) -> DataFrame:
+        """Union of all committed parts of ``name`` (empty with ``schema`` when none).
+
+        Partitioned parts are read one by one (each is its own partition
+        root) so filters on the partition column prune every part.
+        """
         parts = self.folders(name, before)
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        if not partitioned:
+            return self.spark.read.schema(schema).parquet(*parts)
+        frames = [self.spark.read.schema(schema).parquet(p) for p in parts]
+        return reduce(DataFrame.unionByName, frames)
 
     def read_latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         folder = self.latest(name, before)
