@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adyield.operators import analysis, attribution, checks, dimensions, reports
 from adyield.plans import modeling, warehouse
 from adyield.plans.model import CampaignModel, model_for
-from adyield.sources.readers import read_inputs, read_raw_transactions, table_path
+from adyield.sources.readers import read_raw_transactions, table_path
 from adyield.sources.store import TableStore
 
 
@@ -389,7 +389,8 @@ def new_customers_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_row_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign days whose revenue or conversions change once late lines arrive."""
-    return modeling.late_row_restatements(spark, read_inputs(spark, folder))
+    m = _model(spark, folder)
+    return modeling.late_row_restatements(spark, m.inputs, full=m)
 
 
 def approx_distinct_customers_by_campaign(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,15 +30,24 @@ def _utc_instant(text: str):
 
 
 def late_row_restatements(
-    spark: SparkSession, inputs: Inputs, cutoff: str = config.RESTATEMENT_CUTOFF
+    spark: SparkSession,
+    inputs: Inputs,
+    cutoff: str = config.RESTATEMENT_CUTOFF,
+    full: CampaignModel | None = None,
 ) -> DataFrame:
     """Campaign days whose revenue or conversions differ between a build on the
-    lines loaded before ``cutoff`` (UTC) and a build on all lines."""
+    lines loaded before ``cutoff`` (UTC) and a build on all lines.
+
+    ``full`` is the model of all lines when the caller already has one (its
+    cached performance fact is reused); the early build shares its campaign
+    and rate frames, which do not depend on the lines.
+    """
+    full = full or CampaignModel(spark, inputs)
     early = Inputs(inputs.raw.where(F.col("loaded_at") < _utc_instant(cutoff)), inputs.campaigns, inputs.rates)
-    before = CampaignModel(spark, early).perf.select(
+    before = CampaignModel(spark, early, start=full.start, days=full.days, rate=full.rate).perf.select(
         "date_key", F.col("revenue").alias("revenue_before"), F.col("conversions").alias("conversions_before")
     )
-    after = CampaignModel(spark, inputs).perf.select(
+    after = full.perf.select(
         "date_key", "campaign_key", F.col("revenue").alias("revenue_after"),
         F.col("conversions").alias("conversions_after"),
     )
