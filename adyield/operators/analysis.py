@@ -339,3 +339,44 @@ def approx_top_products(raw: DataFrame, min_share: float = 0.01, slack: float =
         F.col("_lines").cast("double").alias("approx_lines"),
         safe_ratio("_lines", n).alias("share"),
     )
+
+
+def customer_first_purchase_lag(
+    raw: DataFrame,
+    bridge: DataFrame,
+    dim_campaign: DataFrame,
+    start: _dt.date = config.CALENDAR_START,
+    days: int = config.CALENDAR_DAYS,
+) -> DataFrame:
+    """How long customers buy before their first purchase on a campaign-owned day.
+
+    For each identified customer: the first purchase day (any day) and the
+    first purchase day owned by a campaign, whose channel the customer is
+    counted under. Per channel: customers, the share whose first purchase
+    already fell on a campaign day, and the mean and median lag in days.
+    Lines are reduced to distinct (customer, day) pairs first, so even the
+    largest account is at most one row per day.
+    """
+    days_bought = (
+        raw.where(F.col("customer_id").isNotNull() & F.col("invoicedate").isNotNull())
+        .select("customer_id", F.to_date("invoicedate").alias("day"))
+        .distinct()
+        .withColumn("date_key", calendar_key("day", start, days))
+        .join(_owner(bridge), "date_key", "left")
+    )
+    per_customer = days_bought.groupBy("customer_id").agg(
+        F.min("day").alias("first_day"),
+        F.min(F.when(F.col("_owner").isNotNull(), F.struct("day", F.col("_owner").alias("campaign_key")))).alias("c"),
+    ).where(F.col("c").isNotNull())
+    labels = F.broadcast(bridge.select("campaign_key").distinct().join(
+        dim_campaign.select("campaign_key", "channel"), "campaign_key"))
+    lagged = per_customer.select(
+        F.col("c.campaign_key").alias("campaign_key"),
+        F.datediff(F.col("c.day"), F.col("first_day")).alias("lag"),
+    ).join(labels, "campaign_key")
+    return lagged.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        safe_ratio(F.count_if(F.col("lag") == 0), F.count(F.lit(1))).alias("same_day_share"),
+        exact_mean("lag").alias("mean_lag_days"),
+        F.percentile_approx("lag", 0.5, 10000).cast("int").alias("median_lag_days"),
+    )

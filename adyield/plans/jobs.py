@@ -393,6 +393,12 @@ def late_row_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.late_row_restatements(spark, m.inputs, full=m)
 
 
+def customer_first_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: customers whose first campaign-day purchase falls on its campaigns, and their lag."""
+    m = _model(spark, folder)
+    return analysis.customer_first_purchase_lag(m.raw, m.bridge, m.dim_campaign, m.start, m.days)
+
+
 def approx_distinct_customers_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per campaign (small counts exact)."""
     m = _model(spark, folder)
