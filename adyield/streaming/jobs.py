@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -186,7 +186,7 @@ def _update_state(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> dict:
     }
 
 
-def _add_decimal(a: str, b: str) -> F.Column:
+def _add_decimal(a: str, b: str) -> Column:
     """NULL + NULL is NULL; otherwise NULL counts as 0."""
     return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col(a), F.lit(Decimal(0))) + F.coalesce(F.col(b), F.lit(Decimal(0)))
