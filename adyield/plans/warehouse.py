@@ -157,7 +157,12 @@ def register_catalog(built: BuiltWarehouse, database: str) -> list[str]:
     names = []
     for name in config.WAREHOUSE_TABLES:
         qualified = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if spark.catalog.tableExists(name, database):
+            kind = spark.catalog.getTable(f"{database}.{name}").tableType
+            if kind != "EXTERNAL":
+                # Dropping a managed table would delete data this build did not write.
+                raise ValueError(f"{database}.{name} exists as a {kind} table; not replacing it")
+            spark.sql(f"DROP TABLE {qualified}")
         location = built.folders[name].replace("'", "\\'")
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         names.append(f"{database}.{name}")

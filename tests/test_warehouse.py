@@ -107,3 +107,17 @@ def test_catalog_tables_read_the_published_build(spark, scratch_dir):
     # Registering again replaces the entries, not the data.
     warehouse.register_catalog(built, "marketing_analytics")
     assert spark.table("marketing_analytics.dim_date").count() == 1500
+
+
+def test_catalog_never_replaces_a_managed_table(spark, scratch_dir):
+    import uuid
+
+    import pytest
+
+    built = warehouse.build_warehouse(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "m"))
+    database = f"guarded_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{os.path.join(scratch_dir, database)}'")
+    spark.range(3).write.saveAsTable(f"{database}.dim_date")
+    with pytest.raises(ValueError, match="MANAGED"):
+        warehouse.register_catalog(built, database)
+    assert spark.table(f"{database}.dim_date").count() == 3
