@@ -99,6 +99,8 @@ def test_performance_fact_agrees_with_the_written_sales_fact(spark, scratch_dir)
 
 def test_catalog_tables_read_the_published_build(spark, scratch_dir):
     built = warehouse.build_warehouse(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "c"))
+    location = os.path.join(scratch_dir, "catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS marketing_analytics LOCATION '{location}'")
     names = warehouse.register_catalog(built, "marketing_analytics")
     assert len(names) == 7
     for name in names:
