@@ -317,13 +317,14 @@ def approx_line_revenue_quantiles(
     )
 
 
-def approx_top_products(raw: DataFrame, min_share: float = 0.01, slack: float = 0.9) -> DataFrame:
+def approx_top_products(raw: DataFrame, min_share: float = 0.01, slack: float = 0.5) -> DataFrame:
     """Stock codes on at least ``min_share`` of lines with a stock code.
 
     A single-pass frequent-items sketch (each task keeps at most about
-    1/support counters) proposes candidates with support ``slack * min_share``;
-    only those few candidates are then counted, so no full group-by over all
-    codes is shuffled.
+    1/support counters) proposes candidates with support ``slack * min_share``
+    (at most about 2 / min_share codes; the margin covers counts lost when
+    partition sketches merge); only those candidates are then counted
+    exactly, so no full group-by over all codes is shuffled.
     """
     coded = raw.where(F.col("stockcode").isNotNull()).select(F.col("stockcode").alias("stock_code"))
     support = min_share * slack
