@@ -157,7 +157,7 @@ def register_catalog(built: BuiltWarehouse, database: str) -> list[str]:
     names = []
     for name in config.WAREHOUSE_TABLES:
         qualified = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             kind = spark.catalog.getTable(f"{database}.{name}").tableType
             if kind != "EXTERNAL":
                 # Dropping a managed table would delete data this build did not write.
