@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-LANES = 2048
+LANES = 4096
 TOTAL_BITS = 24  # probabilities are multiples of 2**-24
 ORDER0_BITS = 18  # frequencies of single ids add up to 2**18
 HASH_BITS = 18
@@ -58,9 +58,9 @@ class _Model:
         low = self.start[ids] * rest >> ORDER0_SHIFT
         return low, (self.share_end[ids] * rest >> ORDER0_SHIFT) - low
 
-    def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> None:
-        before, last, ids = before.ravel(), last.ravel(), ids.ravel()
-        slot, second, first, state, _, _ = self.predict(before, last)
+    def learn(self, last: np.ndarray, ids: np.ndarray, predicted: tuple[np.ndarray, ...]) -> None:
+        last, ids = last.ravel(), ids.ravel()
+        slot, second, first, state = (p.ravel() for p in predicted[:4])
         right2, right1 = second == ids, first == ids
         branch = np.where(right2, 0, np.where(right1, 1, 2))
         self.tally += np.bincount(state * 3 + branch, minlength=96).reshape(32, 3)
@@ -106,7 +106,8 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     every = np.arange(lanes)
     for start, stop in _epochs(steps):
         before, last, now = table[start:stop], table[start + 1 : stop + 1], table[start + 2 : stop + 2]
-        _, second, first, _, weight2, weight1 = model.predict(before, last)
+        predicted = model.predict(before, last)
+        _, second, first, _, weight2, weight1 = predicted
         low0, size0 = model.order0(now, U(TOTAL) - weight2 - weight1)
         is2, is1 = second == now, first == now
         begins = np.where(is2, U(0), np.where(is1, weight2, weight2 + weight1 + low0))
@@ -119,7 +120,7 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
             if len(short):
                 words.append(_renew(low, span, short))
                 owners.append(short)
-        model.learn(before, last, now)
+        model.learn(last, now, predicted)
     words += [low >> WORD, low & LOW32]
     owners += [every, every]
     owner = np.concatenate(owners)
@@ -142,8 +143,11 @@ def decode_ids(coded: bytes, length: int, vocabulary: int) -> np.ndarray:
     table = np.zeros((steps + 2, lanes), np.int64)
     model = _Model(vocabulary)
     for start, stop in _epochs(steps):
+        steps_seen = []
         for step in range(start, stop):
-            _, second, first, _, weight2, weight1 = model.predict(table[step], table[step + 1])
+            predicted = model.predict(table[step], table[step + 1])
+            steps_seen.append(predicted[:4])
+            _, second, first, _, weight2, weight1 = predicted
             guessed = weight2 + weight1
             rest = U(TOTAL) - guessed
             unit = span >> TOTAL_SHIFT
@@ -164,5 +168,5 @@ def decode_ids(coded: bytes, length: int, vocabulary: int) -> np.ndarray:
                 _renew(low, span, short)
                 code[short] = code[short] << WORD | words[at[short]]
                 at[short] += 1
-        model.learn(table[start:stop], table[start + 1 : stop + 1], table[start + 2 : stop + 2])
+        model.learn(table[start + 1 : stop + 1], table[start + 2 : stop + 2], tuple(map(np.stack, zip(*steps_seen))))
     return table[2:].T.reshape(-1)[:length]

@@ -1,7 +1,7 @@
 """Token-id files: a corpus as compressed id blocks in document order.
 
 A file holds blocks one after the other. A block is whole documents worth
-about ``BLOCK_IDS`` ids (one longer document makes a longer block), coded on
+``BLOCK_IDS`` ids or a little more, coded on
 its own by ``id_coder`` and guarded by a checksum, so a damaged block spoils
 no other. Layout, little-endian:
 
@@ -20,6 +20,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,14 @@ from adyield.llm.frames import byte_slices, create_file, new_folder, open_file,
 from adyield.llm.id_coder import decode_ids, encode_ids
 
 HEAD = struct.Struct("<4sIQIIII")
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 # A run of blanks or line ends always begins a token, so texts can be cut there,
 CUTS = re.compile(r"[ \n]+[^ \n]*|[^ \n]+")
 # unless other white space stands next to it, which may join the run.
-OTHER_BLANKS = re.compile("[\t\r\f\v\x1c-\x1f\x85\xa0  -     　]")
+OTHER_BLANKS = re.compile("[\\s\x1c-\x1f\x85](?<![ \n])")
+CUT = "\x01"
 CACHED_WORDS = 500_000
+JOINED_WORDS = 1000
 
 
 class IdEncoder:
@@ -45,19 +48,56 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size()
+        # The vocabulary writes each byte of a token as one character.
+        self.widths = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.size)])
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [[t] if OTHER_BLANKS.search(t) else CUTS.findall(t) for t in texts]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str], uncut: set[str]) -> None:
+        """Encode new words; those that begin with a blank and end without one go through in long runs."""
+        joined = [w for w in words if w and w[0] in " \n" and w[-1] not in " \n" and w not in uncut]
+        runs = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
+        for run, ids in zip(runs, self._ids(["".join(r) for r in runs])):
+            ends = np.cumsum([len(w.encode()) for w in run])
+            cuts = (4 * np.searchsorted(np.cumsum(self.widths[ids]), ends) + 4).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(run, (packed[a:b] for a, b in zip([0, *cuts], cuts))))
+        alone = list(set(words).difference(joined))
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        marked = []
+        for text in texts:
+            if CUT in text or OTHER_BLANKS.search(text):
+                marked.append([text])
+            elif "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
+                marked.append(CUTS.findall(text))
+            else:
+                marked.append(None)
+        plain = pa.array([t if m is None else "" for t, m in zip(texts, marked)], pa.large_string())
+        for blank in " \n":
+            plain = pc.replace_substring(plain, blank, CUT + blank)
+        cut = pc.split_pattern(plain, CUT)
+        if any(m is not None for m in marked):
+            cut = pa.array([c if m is None else m for c, m in zip(cut.to_pylist(), marked)], pa.large_list(pa.large_string()))
+        found = cut.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        uncut = {m[0] for m in marked if m is not None and len(m) == 1}
+        self._learn([w for w in words if w not in self.known], uncut)
+        packed = [self.known[w] for w in words]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        flat, starts = np.frombuffer(b"".join(packed), "<u4"), np.cumsum(lengths) - lengths
+        order = found.indices.to_numpy()
+        taken = lengths[order]
+        ends = np.cumsum(taken)
+        ids = flat[np.repeat(starts[order] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.concatenate(([0], ends))[cut.offsets.to_numpy()]
+        return ids, np.diff(bounds)
 
 
 @functools.lru_cache(maxsize=2)
@@ -66,7 +106,7 @@ def encoder_for(definition: bytes) -> IdEncoder:
     return IdEncoder(definition)
 
 
-def pack_block(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray, vocabulary: int) -> bytes:
+def pack_block(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
     """One block of whole documents."""
     index = np.array([d or 0 for d in doc_ids], "<i8").tobytes() + bytes(d is not None for d in doc_ids)
     index = zlib.compress(index + np.array(lengths, "<u8").tobytes())
@@ -104,25 +144,25 @@ def write_token_files(docs: DataFrame, definition: bytes, end_id: int, files: in
     def write(batches):
         encoder, part, path = encoder_for(shipped.value), TaskContext.get().partitionId(), None
         # A repeated attempt writes a file of its own; only the rows of finished attempts are kept.
-        doc_ids, coded, held, total, n_docs = [], [], 0, 0, 0
+        doc_ids, lengths, coded, held, total, n_docs = [], [], [], 0, 0, 0
 
         def flush():
-            ids = np.frombuffer(b"".join(coded), "<u4").astype(np.int64)
-            out.write(pack_block(doc_ids, [len(c) // 4 for c in coded], ids, encoder.size))
+            out.write(pack_block(doc_ids, np.concatenate(lengths), np.concatenate(coded), encoder.size))
 
         for batch in batches:
             for rows in byte_slices(batch, "text"):
                 if path is None:
                     path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tids"
                     out = create_file(path)
-                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts_of(rows))):
-                    doc_ids.append(doc_id)
-                    coded.append(ids + end_id.to_bytes(4, "little"))
-                    held += len(ids) // 4 + 1
-                    if held >= BLOCK_IDS:
-                        flush()
-                        total, n_docs = total + held, n_docs + len(doc_ids)
-                        doc_ids, coded, held = [], [], 0
+                ids, counts = encoder.encode(texts_of(rows))
+                doc_ids += rows.column("doc_id").to_pylist()
+                coded.append(np.insert(ids, np.cumsum(counts), end_id))
+                lengths.append(counts + 1)
+                held += len(coded[-1])
+                if held >= BLOCK_IDS:
+                    flush()
+                    total, n_docs = total + held, n_docs + len(doc_ids)
+                    doc_ids, lengths, coded, held = [], [], [], 0
         if path is not None:
             if doc_ids:
                 flush()
