@@ -198,10 +198,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``percent`` per cent. NULL and empty texts are linked with nothing; rows that share an id
     count as one document; rows without an id are never kept if they have a copy with one.
 
-    Equal sets are one node from the start. In every bucket of candidates each
-    node is first compared with one leader only; what these links already
-    connect needs no more comparisons. The remaining pairs of a bucket are
-    compared unless their sizes or sketches rule a link out.
+    Equal sets are one node from the start. Each node is first compared with the
+    smallest leader of its buckets, then with a random leader of each bucket
+    that still holds several components. What these links connect, such as a
+    large group of copies, needs no more comparisons. The pairs that remain
+    are compared unless their sizes or sketches rule a link out.
     """
     sketches = written(sketch_documents(docs, width), "sketches")
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key1", "key2", "n_shingles")
@@ -215,14 +216,22 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = written(texts, "candidate-texts")
     pairs = first.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     links = written(_linked(pairs, texts, width, percent), "links")
-    labels = roots(links)
 
-    def labelled(rows: DataFrame) -> DataFrame:
+    def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
         return rows.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    known = labelled(members.select("bucket", "node"))
-    mixed = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = known.join(written(mixed.select("bucket"), "mixed-buckets"), "bucket")
+    def still_mixed(rows: DataFrame) -> DataFrame:
+        """Members, with their roots, of the buckets that hold several components; one member of each leads."""
+        known = labelled(rows.select("bucket", "node"), roots(links))
+        leader = F.min(F.struct(F.xxhash64("node", "bucket"), "node", "root")).alias("leader")
+        mixed = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader)
+        mixed = written(mixed.where("low < high").select("bucket", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root")), "mixed-buckets")
+        return written(known.join(mixed, "bucket"), "open-members")
+
+    rest = still_mixed(members)
+    pairs = rest.where("root != leader_root").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
+    links = written(links.unionByName(_linked(pairs, texts, width, percent)), "links")
+    rest = still_mixed(rest).drop("leader", "leader_root")
     details = sets.select("node", F.col("n_shingles").alias("n"), "bits")
     rest = written(rest.join(details, "node"), "open-members")
     one, other = (rest.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "bits"))) for x in "ab")
@@ -235,9 +244,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     open_pairs = written(open_pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "open-pairs")
     more = _linked(open_pairs, texts, width, percent)
-    labels = roots(written(links.unionByName(more), "all-links"))
+    labels = roots(written(links.unionByName(more), "links"))
 
-    final = labelled(sets.select("key1", "key2", "node")).select("key1", "key2", F.col("root").alias("component_id"))
+    final = labelled(sets.select("key1", "key2", "node"), labels).select("key1", "key2", F.col("root").alias("component_id"))
     final = written(final, "components")
     out = sketches.drop("bands", "bits").join(final, ["key1", "key2"], "left")
     component = F.coalesce("component_id", "doc_id")
