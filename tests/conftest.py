@@ -10,12 +10,10 @@ os.environ.setdefault("TZ", "UTC")
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from adyield.session import build_session
-
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([sys.path[1], os.environ.get("PYTHONPATH", "")])
 
-def data_dir(name: str) -> str:
-    """A table folder (sf0.001, odd, ...) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from adyield.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adyield.plans import jobs
 from adyield.plans.model import CampaignModel
-from conftest import data_dir
+from folders import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

@@ -8,7 +8,7 @@ import pytest
 
 from adyield.plans import jobs
 from compare import duckdb_over
-from conftest import data_dir
+from folders import data_dir
 
 BRUTE_FORCE = """
 WITH cal AS (SELECT CAST(DATE '2009-01-01' + CAST(i AS INTEGER) AS DATE) AS d, i + 1 AS k FROM range(1500) t(i)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adyield.plans import jobs, modeling
 from adyield.plans.model import CampaignModel
 from adyield.sources.readers import Inputs, read_inputs
-from conftest import data_dir
+from folders import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import re
 from adyield.plans import jobs
 from adyield.plans.model import CampaignModel
 from adyield.operators import sales
-from conftest import data_dir
+from folders import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 

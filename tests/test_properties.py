@@ -17,7 +17,7 @@ from adyield.plans.model import CampaignModel
 from adyield.sources import schemas
 from adyield.sources.readers import Inputs
 from compare import diff, rows_of_spark
-from conftest import data_dir
+from folders import data_dir
 
 
 def test_dense_keys_match_global_row_number(spark):

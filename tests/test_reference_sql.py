@@ -10,7 +10,7 @@ import pytest
 
 from adyield.plans import jobs, reference_sql
 from compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
-from conftest import data_dir
+from folders import data_dir
 
 CASES = [(folder, name) for folder in ("sf0.001", "odd") for name in sorted(reference_sql.BY_QUERY)]
 

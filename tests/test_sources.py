@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adyield.sources import schemas
 from adyield.sources.readers import SchemaMismatch, read_raw_transactions, read_validated, table_path
-from conftest import data_dir
+from folders import data_dir
 
 
 def test_given_tables_pass_validation(spark):

@@ -14,7 +14,7 @@ from adyield.sources import schemas
 from adyield.sources.readers import read_inputs, table_path
 from adyield.streaming import jobs as streams
 from compare import diff, rows_of_spark
-from conftest import data_dir
+from folders import data_dir
 
 SLICES = 4
 

@@ -11,7 +11,7 @@ from adyield.sources import schemas
 from adyield.sources.readers import read_daily_rates, table_path
 from adyield.sources.store import TableStore
 from compare import diff, rows_of_spark
-from conftest import data_dir
+from folders import data_dir
 
 
 def _tables(built):
