@@ -134,7 +134,7 @@ def fact_row_reconciliation(raw: DataFrame, sales: DataFrame, customers: DataFra
         "fact_rows",
         (F.col("fact_rows") - F.col("raw_rows")).alias("extra_rows"),
         "fanned_customers",
-        "fanned_lines",
+        F.coalesce("fanned_lines", F.lit(0)).alias("fanned_lines"),
     )
 
 
@@ -144,7 +144,9 @@ def line_fingerprint(columns: list[str]) -> Column:
     Grouping on it instead of on the columns themselves keeps the shuffle
     small when lines carry long free text.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # the default format drops microseconds
+    line = F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": exact, "timestampNTZFormat": exact})
+    return F.unhex(F.sha2(line, 256))
 
 
 def raw_quality_profile(

@@ -2,12 +2,14 @@
 
 ``folder`` holds the inputs ``raw_transactions.parquet``, ``campaigns.parquet``
 and ``daily_rates.parquet``. Jobs whose output is a warehouse table also
-publish it (a full refresh) under the warehouse root in the session's shared
-folder, and return the published rows.
+publish it (a full refresh) in the session's shared folder, apart from the
+full warehouse builds, and return the published rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import analysis, attribution, checks, dimensions, reports
@@ -21,8 +23,14 @@ def _model(spark: SparkSession, folder: str) -> CampaignModel:
     return model_for(spark, folder)
 
 
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, warehouse.default_root(spark))
+def _store(spark: SparkSession, folder: str) -> TableStore:
+    """Where single tables of one input folder are published, apart from the full builds.
+
+    Surrogate keys only agree within one build, so refreshing a single table
+    never changes the tables of a build.
+    """
+    own = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{warehouse.default_root(spark)}-tables/{own}")
 
 
 # -- loading and dimensions ----------------------------------------------------
@@ -31,7 +39,7 @@ def _store(spark: SparkSession) -> TableStore:
 def raw_transactions_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw lines unchanged under the declared schema (full refresh)."""
     raw = read_raw_transactions(spark, table_path(folder, "raw_transactions"), validate=True)
-    return _store(spark).write_and_publish("raw_transactions", raw)
+    return _store(spark, folder).write_and_publish("raw_transactions", raw)
 
 
 def customer_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +49,7 @@ def customer_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension, one row per (customer id, country), published."""
-    return _store(spark).write_and_publish("dim_customer", _model(spark, folder).dim_customer)
+    return _store(spark, folder).write_and_publish("dim_customer", _model(spark, folder).dim_customer)
 
 
 def dim_customer_single_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +59,7 @@ def dim_customer_single_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension, one row per stock code, published."""
-    return _store(spark).write_and_publish("dim_product", _model(spark, folder).dim_product)
+    return _store(spark, folder).write_and_publish("dim_product", _model(spark, folder).dim_product)
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,20 +69,20 @@ def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact with surrogate keys, published."""
-    return _store(spark).write_and_publish("fact_sales", _model(spark, folder).fact_sales)
+    return _store(spark, folder).write_and_publish("fact_sales", _model(spark, folder).fact_sales)
 
 
 def campaign_list_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted / rejected flag per campaign row; rejected rows published aside."""
     m = _model(spark, folder)
     result = m.campaign_validation
-    _store(spark).write_and_publish("rejected_campaigns", dimensions.rejected_campaigns(m.campaigns))
+    _store(spark, folder).write_and_publish("rejected_campaigns", dimensions.rejected_campaigns(m.campaigns))
     return result
 
 
 def dim_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign dimension from accepted campaigns plus the unknown member, published."""
-    return _store(spark).write_and_publish("dim_campaign", _model(spark, folder).dim_campaign)
+    return _store(spark, folder).write_and_publish("dim_campaign", _model(spark, folder).dim_campaign)
 
 
 # -- attribution -----------------------------------------------------------------
@@ -87,7 +95,7 @@ def campaign_date_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_date_to_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign owning each calendar day, published."""
-    return _store(spark).write_and_publish("bridge_date_to_campaign", _model(spark, folder).bridge)
+    return _store(spark, folder).write_and_publish("bridge_date_to_campaign", _model(spark, folder).bridge)
 
 
 def sales_with_campaign(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +130,7 @@ def attribute_sales(spark: SparkSession, folder: str) -> DataFrame:
 def daily_rates_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current CPC / CTR per campaign day, upserted into the published rate table."""
     m = _model(spark, folder)
-    return warehouse.upsert_rates(_store(spark), m.rates, warehouse.rates_table_name(folder))
+    return warehouse.upsert_rates(_store(spark, folder), m.rates, warehouse.rates_table_name(folder))
 
 
 def default_traffic_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +146,7 @@ def estimate_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign-by-day performance fact, published."""
-    return _store(spark).write_and_publish("fact_campaign_performance", _model(spark, folder).perf)
+    return _store(spark, folder).write_and_publish("fact_campaign_performance", _model(spark, folder).perf)
 
 
 # -- summaries and reports -----------------------------------------------------
@@ -420,7 +428,7 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def performance_export_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Write the performance fact partitioned by day; return the rows read back."""
-    return warehouse.export_by_date(_store(spark), _model(spark, folder).perf)
+    return warehouse.export_by_date(_store(spark, folder), _model(spark, folder).perf)
 
 
 def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:

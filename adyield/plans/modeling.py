@@ -19,7 +19,8 @@ from adyield import config
 from adyield.functions.arith import safe_ratio
 from adyield.functions.calendar import day_of_week_num
 from adyield.operators import reports
-from adyield.plans.model import CampaignModel
+from adyield.operators.attribution import bridge_date_to_campaign, campaign_date_matches
+from adyield.plans.model import CampaignModel, materialize
 from adyield.sources.readers import Inputs
 
 
@@ -126,12 +127,17 @@ def revenue_forecast(model: CampaignModel, horizon_days: int = 28, history_weeks
 
     Gross: the mean of the same weekday over the last ``history_weeks`` weeks
     of history (a seasonal-naive level). Attributed revenue: the attribution
-    rate times that gross on days a campaign owns, 0 otherwise.
+    rate times that gross on days a campaign owns, 0 otherwise. The history
+    is every dated line, within the warehouse calendar or after it, and the
+    campaigns are matched to the forecast days themselves.
     """
-    days = _calendar_gross(model)
-    last = days.where(F.col("gross") != 0).select(F.max("date_day")).scalar()
-    recent = days.where(
-        (F.col("date_day") > F.date_sub(last, 7 * history_weeks)) & (F.col("date_day") <= last)
+    sold = model.staged.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date")
+    days = materialize(sold.agg(F.sum("line_revenue").cast("double").alias("gross")))
+    last_day = days.where(F.col("gross") != 0).agg(F.max("transaction_date")).first()[0] or model.start
+    last = F.lit(last_day)
+    history = days.sparkSession.range(7 * history_weeks).select(F.date_sub(last, F.col("id").cast("int")).alias("transaction_date"))
+    recent = history.join(F.broadcast(days), "transaction_date", "left").select(
+        day_of_week_num("transaction_date").alias("day_of_week_num"), F.coalesce("gross", F.lit(0.0)).alias("gross")
     )
     level = recent.groupBy("day_of_week_num").agg(F.avg("gross").alias("gross_forecast"))
     future = (
@@ -139,7 +145,8 @@ def revenue_forecast(model: CampaignModel, horizon_days: int = 28, history_weeks
         .select(F.date_add(last, F.col("id").cast("int")).alias("forecast_date"))
         .withColumn("day_of_week_num", day_of_week_num("forecast_date"))
     )
-    owners = model.bridge.select(F.col("date_day").alias("forecast_date"), "campaign_key")
+    matches = campaign_date_matches(model.accepted_campaigns, last_day + _dt.timedelta(days=1), horizon_days)
+    owners = bridge_date_to_campaign(matches).select(F.col("date_day").alias("forecast_date"), "campaign_key")
     rate = float(model.rate)
     return (
         future.join(F.broadcast(level), "day_of_week_num", "left")

@@ -8,6 +8,7 @@ turning into NULLs or silently widened values downstream.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ class SchemaMismatch(ValueError):
     """An input file lacks a declared column or stores it under another type."""
 
 
+UNOPENED = "could not be opened"
+
+
 def _simple(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
@@ -45,38 +49,43 @@ def _footer_problems(batches):
     import pandas as pd
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
+    from pyspark.sql.pandas.types import from_arrow_type
 
     for pdf in batches:
         rows = []
-        for path, wanted in zip(pdf["path"], pdf["wanted"]):
+        for path, declared in zip(pdf["path"], pdf["wanted"]):
+            wanted = json.loads(declared)
             try:
                 filesystem, inner = pafs.FileSystem.from_uri(path)
                 with filesystem.open_input_file(inner) as handle:
-                    names = set(pq.read_schema(handle).names)
+                    schema = pq.read_schema(handle)
             except (OSError, ValueError):
-                # A scheme pyarrow cannot open; the merged-schema read covers it.
-                rows.append((path, None))
+                rows.append((path, UNOPENED))
                 continue
-            missing = [c for c in wanted.split(",") if c not in names]
-            rows.append((path, ("missing " + ",".join(missing)) if missing else None))
+            found = {f.name: from_arrow_type(f.type).simpleString() for f in schema if f.name in wanted}
+            wrong = [f"{name} is {found.get(name, 'missing')}" for name, kind in wanted.items() if found.get(name) != kind]
+            rows.append((path, "; ".join(wrong) or None))
         yield pd.DataFrame(rows, columns=["path", "problem"])
 
 
 def _check_each_file(spark: SparkSession, df: DataFrame, declared: T.StructType, name: str) -> None:
-    """Check that every file of ``df`` carries every declared column.
+    """Check that every file of ``df`` carries every declared column under its declared type.
 
     Footers are read by executors, a slice of the file list per task, so the
-    check grows with the number of files without loading the driver. Type
-    conflicts between files are caught by Spark's merged-schema read.
+    check grows with the number of files without loading the driver. Files in
+    a store that only Spark opens are read by Spark, one schema each.
     """
     files = df.inputFiles()
     if len(files) <= 1:
         return
-    wanted = ",".join(declared.fieldNames())
+    wanted = json.dumps({f.name: _simple(f.dataType) for f in declared.fields})
     listing = spark.createDataFrame([(f, wanted) for f in files], "path string, wanted string")
     slices = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism))
     report = listing.repartition(slices).mapInPandas(_footer_problems, "path string, problem string")
-    bad = report.where("problem IS NOT NULL").limit(5).collect()
+    report = report.where("problem IS NOT NULL").persist()
+    for row in report.where(report.problem == UNOPENED).toLocalIterator():
+        check_schema(spark.read.parquet(row.path).schema, declared, row.path)
+    bad = report.where(report.problem != UNOPENED).limit(5).collect()
     if bad:
         raise SchemaMismatch(f"{name}: " + "; ".join(f"{r.path}: {r.problem}" for r in bad))
 

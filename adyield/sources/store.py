@@ -46,20 +46,30 @@ class TableStore:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
     def _create(self, path: str, text: str) -> bool:
-        """Create ``path`` with ``text``; False if it already exists."""
+        """Create ``path`` with ``text`` in one step; False if it already exists.
+
+        The text goes to a temporary name first, which is then renamed without
+        overwriting, so a stop at any point leaves no half-written ``path``.
+        """
         fs, p = self._fs(path)
         if fs.exists(p):
             return False
-        try:
-            out = fs.create(p, False)
-        except Exception as exc:  # raced with another writer
-            if "exists" in str(exc).lower():
-                return False
-            raise
+        draft = self._Path(f"{path}.{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        plain = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(draft, p, plain)
+        except Exception as exc:  # another writer was first
+            fs.delete(draft, False)
+            if "exists" in str(exc).lower():
+                return False
+            raise
         return True
 
     def _read_text(self, path: str) -> str:
@@ -112,10 +122,11 @@ class TableStore:
 
     def current(self) -> dict:
         """The latest manifest: ``{"tables": {name: folder}, ...}``."""
-        versions = self._versions()
-        if not versions:
-            return {"tables": {}}
-        return json.loads(self._read_text(f"{self.root}/{MANIFESTS}/{versions[-1]:010d}.json"))
+        for version in reversed(self._versions()):
+            text = self._read_text(f"{self.root}/{MANIFESTS}/{version:010d}.json")
+            if text:  # a manifest left empty by an interrupted writer does not count
+                return json.loads(text)
+        return {"tables": {}}
 
     def publish(self, tables: dict[str, str], build_id: str | None = None, replace_all: bool = False) -> int:
         """Make ``tables`` current in one step; returns the manifest version."""

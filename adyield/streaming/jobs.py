@@ -109,6 +109,7 @@ def land_raw(
     anything is written; a missing or mistyped column fails the batch.
     """
     ledger = BatchLedger(spark, root)
+    ledger.claim(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
@@ -210,6 +211,7 @@ def run_daily_sales(
     deltas into the previous version of the (one row per day) table.
     """
     ledger = BatchLedger(spark, root)
+    ledger.claim(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
@@ -276,6 +278,7 @@ def run_campaign_performance(
     then restated from that one-row-per-day aggregate.
     """
     ledger = BatchLedger(spark, root)
+    ledger.claim(checkpoint)
     static = CampaignModel(spark, Inputs(spark.createDataFrame([], schemas.RAW_TRANSACTIONS), campaigns, rates),
                            start=start, days=days)
     bridge, accepted, merged_rates = static.bridge, static.accepted_campaigns, static.merged_rates
@@ -362,6 +365,7 @@ def run_rates_upsert(
 ) -> StreamingQuery:
     """Apply rate deliveries as they arrive, keeping one current rate per campaign day."""
     ledger = BatchLedger(spark, root)
+    ledger.claim(checkpoint)
     merged_schema = schemas.DAILY_RATES
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -31,8 +31,22 @@ class BatchLedger:
         self.root = root.rstrip("/")
         self._fs = TableStore(spark, self.root)
 
+    def claim(self, checkpoint: str) -> None:
+        """Tie this output to one stream checkpoint.
+
+        Batch numbers only identify batches of one checkpoint: a new one starts
+        at 0 again, and its deliveries would be taken for batches already done.
+        """
+        owner, mine = f"{self.root}/{COMMITS}/owner.txt", checkpoint.rstrip("/")
+        if not self._fs._create(owner, mine) and (found := self._fs._read_text(owner)) != mine:
+            raise ValueError(f"{self.root} belongs to the stream with checkpoint {found}, not {mine}")
+
     def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/{COMMITS}/{batch_id:020d}.json"
+        """Where the batch is recorded; next to a marker that an interrupted writer left empty."""
+        marker = f"{self.root}/{COMMITS}/{batch_id:020d}.json"
+        if self._fs.exists(marker) and not self._fs._read_text(marker):
+            return marker.replace(".json", "-again.json")
+        return marker
 
     def is_committed(self, batch_id: int) -> bool:
         return self._fs.exists(self._marker(batch_id))
@@ -52,7 +66,8 @@ class BatchLedger:
 
     def _commits(self) -> list[dict]:
         names = [n for n in self._fs._list(f"{self.root}/{COMMITS}") if n.endswith(".json")]
-        return [json.loads(self._fs._read_text(f"{self.root}/{COMMITS}/{n}")) for n in sorted(names)]
+        texts = (self._fs._read_text(f"{self.root}/{COMMITS}/{n}") for n in sorted(names))
+        return [json.loads(text) for text in texts if text]
 
     def folders(self, name: str, before: int | None = None) -> list[str]:
         """Committed folders of ``name``, in batch order (optionally before a batch id)."""
