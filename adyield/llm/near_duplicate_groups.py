@@ -23,6 +23,7 @@ from adyield.llm.frames import byte_slices, texts_of, written
 
 BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
+FINE = 2048  # coordinates of the sketches, one bit each, that rule out pairs before their sets are compared
 SLICE = 2 << 20
 
 U = np.uint64
@@ -33,7 +34,7 @@ BLANKS = [32, *range(9, 14)]
 IN_WORD = np.ones(256, bool)
 IN_WORD[BLANKS] = False
 BASE = int(_random.integers(1 << 62, 1 << 63)) * 2 + 1
-ROUNDS = _random.integers(1, 1 << 63, 2 * COORDINATES, np.uint64) * U(2) + U(1)
+ROUNDS = _random.integers(1, 1 << 63, 2 * FINE, np.uint64) * U(2) + U(1)
 ORDER = _random.integers(1, 1 << 63, 16, np.uint64) * U(2) + U(1)
 
 
@@ -90,27 +91,40 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     return out
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """``COORDINATES`` values; two sets agree in each with a chance equal to their Jaccard similarity."""
-    least, done = np.full(COORDINATES, ~U(0)), 0
-    while done < COORDINATES:
+def sketch(shingles: np.ndarray, size: int = COORDINATES) -> np.ndarray:
+    """``size`` values; two sets agree in each with a chance equal to their Jaccard similarity."""
+    least, done = np.full(size, ~U(0)), 0
+    while done < size:
         # Small sets take several rounds at a time; later rounds never displace earlier ones.
-        rounds = min(COORDINATES - done, max(1, 4096 // len(shingles)))
+        rounds = min(size - done, max(1, 4096 // len(shingles)))
         placed = _mix(shingles[None, :] * ROUNDS[done : done + rounds, None])
-        value = placed >> U(10) | (np.arange(done, done + rounds, dtype=U) << U(54))[:, None]
-        np.minimum.at(least, ((placed & U(0xFFFFFFFF)) * U(COORDINATES) >> U(32)).astype(np.int64).ravel(), value.ravel())
+        value = placed >> U(12) | (np.arange(done, done + rounds, dtype=U) << U(52))[:, None]
+        np.minimum.at(least, ((placed & U(0xFFFFFFFF)) * U(size) >> U(32)).astype(np.int64).ravel(), value.ravel())
         done += rounds
         if least.max() != ~U(0):
             return least
     for i in np.flatnonzero(least == ~U(0)):
-        least[i] = _mix(shingles * ROUNDS[COORDINATES + i]).min() >> U(10) | U(COORDINATES + i) << U(54)
+        least[i] = _mix(shingles * ROUNDS[size + i]).min() >> U(12) | U(size - 1) << U(52)
     return least
 
 
+def fine_sketches(texts: DataFrame, width: int) -> DataFrame:
+    """One bit for each of ``FINE`` coordinates of every ``node``'s set; the text must have words."""
+
+    def run(batches):
+        for batch in batches:
+            for rows in byte_slices(batch, "text", SLICE):
+                values = [_mix(sketch(found, FINE)) & U(1) for found in shingle_sets(texts_of(rows), width)]
+                bits = [np.packbits(v.astype(np.uint8)).view(np.int64) for v in values]
+                yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(bits, pa.list_(pa.int64()))], names=["node", "bits"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, bits array<long>")
+
+
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, a two-part key of the whole set, its band keys and 1 bit per coordinate."""
-    names = ["doc_id", "n_shingles", "key1", "key2", "bands", "bits"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    """Per row: ``doc_id``, ``n_shingles``, a two-part key of the whole set and its band keys."""
+    names = ["doc_id", "n_shingles", "key1", "key2", "bands"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
 
     def run(batches):
         for batch in batches:
@@ -118,16 +132,15 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 out = []
                 for doc_id, found in zip(rows.column("doc_id").to_pylist(), shingle_sets(texts_of(rows), width)):
                     if not len(found):
-                        out.append((doc_id, 0, None, None, None, None))
+                        out.append((doc_id, 0, None, None, None))
                         continue
                     values = sketch(found)
                     bands = _mix((values.reshape(BANDS, ROWS) * ORDER[:ROWS]).sum(1) + np.arange(BANDS, dtype=U))
-                    bits = np.packbits(np.append(_mix(values) & U(1), np.zeros(-COORDINATES % 64, U)).astype(np.uint8)).view(np.int64)
                     key1, key2 = _mix(found).sum(), np.bitwise_xor.reduce(_mix(found + U(1)))
-                    out.append((doc_id, len(found), key1.astype(np.int64), key2.astype(np.int64), bands.view(np.int64), bits))
+                    out.append((doc_id, len(found), key1.astype(np.int64), key2.astype(np.int64), bands.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
-    schema = "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, bits array<long>"
+    schema = "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -202,11 +215,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     smallest leader of its buckets, then with a random leader of each bucket
     that still holds several components. What these links connect, such as a
     large group of copies, needs no more comparisons. The pairs that remain
-    are compared unless their sizes or sketches rule a link out.
+    are compared, each once, unless their sizes or finer sketches rule a link out.
     """
     sketches = written(sketch_documents(docs, width), "sketches")
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key1", "key2", "n_shingles")
-    sets = written(sets.agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands"), F.min("bits").alias("bits")), "distinct-sets")
+    sets = written(sets.agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands")), "distinct-sets")
 
     placed = sets.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
@@ -232,22 +245,25 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     pairs = rest.where("root != leader_root").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     links = written(links.unionByName(_linked(pairs, texts, width, percent)), "links")
     rest = still_mixed(rest).drop("leader", "leader_root")
-    details = sets.select("node", F.col("n_shingles").alias("n"), "bits")
-    rest = written(rest.join(details, "node"), "open-members")
-    one, other = (rest.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "bits"))) for x in "ab")
+    fine = fine_sketches(texts.join(rest.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), width)
+    details = fine.join(sets.select("node", F.col("n_shingles").alias("n"), "bands"), "node")
+    rest = rest.join(written(details, "fine-sketches"), "node")
+    one, other = (rest.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "bits", "bands"))) for x in "ab")
     chance = (1 - percent / 100) / 2
-    most = math.ceil(COORDINATES * chance + 6 * math.sqrt(COORDINATES * chance * (1 - chance)))
-    apart = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(-(-COORDINATES // 64))), F.lit(0))
+    most = math.ceil(FINE * chance + 5 * math.sqrt(FINE * chance * (1 - chance)))
+    apart = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(FINE // 64)), F.lit(0))
+    first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda a, b: a == b), True)
     open_pairs = one.join(other, "bucket").where(
         (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (apart <= most)
+        & (first_shared == F.array_position("bands_a", F.col("bucket")))
     )
-    open_pairs = written(open_pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "open-pairs")
+    open_pairs = written(open_pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "open-pairs")
     more = _linked(open_pairs, texts, width, percent)
     labels = roots(written(links.unionByName(more), "links"))
 
     final = labelled(sets.select("key1", "key2", "node"), labels).select("key1", "key2", F.col("root").alias("component_id"))
     final = written(final, "components")
-    out = sketches.drop("bands", "bits").join(final, ["key1", "key2"], "left")
+    out = sketches.drop("bands").join(final, ["key1", "key2"], "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
