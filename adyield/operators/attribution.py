@@ -99,26 +99,36 @@ def attribute_sales(daily: DataFrame, rate: Decimal = config.ATTRIBUTION_RATE) -
     )
 
 
-def merge_daily_rates(rates: DataFrame) -> DataFrame:
-    """One current (cpc, ctr) per campaign day from the delivered records.
+def latest_rates(rates: DataFrame) -> DataFrame:
+    """The winning record of each campaign day, as delivered.
 
     The latest delivery wins; among deliveries with the same time the
     greatest cpc, then ctr, with NULL lowest - exactly the maximum of the
-    (reported_at, cpc, ctr) struct. Impossible values of the winner become
-    NULL rather than being filled from older records.
+    (reported_at, cpc, ctr) struct. Winners can be merged with further
+    records later and give the same result as one merge of all records.
     """
     best = rates.groupBy("campaign_key", "rate_date").agg(
         F.max(F.struct("reported_at", "cpc", "ctr")).alias("w")
     )
-    return best.select(
+    return best.select("campaign_key", "rate_date", "w.cpc", "w.ctr", "w.reported_at")
+
+
+def usable_rates(latest: DataFrame) -> DataFrame:
+    """Winning records with impossible values as NULL; these are not filled from older records."""
+    return latest.select(
         "campaign_key",
         "rate_date",
-        F.when(F.col("w.cpc") > 0, F.col("w.cpc")).cast("decimal(8,2)").alias("cpc"),
-        F.when((F.col("w.ctr") > 0) & (F.col("w.ctr") <= 1), F.col("w.ctr")).cast("decimal(8,4)").alias("ctr"),
-        F.col("w.reported_at").alias("reported_at"),
+        F.when(F.col("cpc") > 0, F.col("cpc")).cast("decimal(8,2)").alias("cpc"),
+        F.when((F.col("ctr") > 0) & (F.col("ctr") <= 1), F.col("ctr")).cast("decimal(8,4)").alias("ctr"),
+        "reported_at",
     )
 
 
+def merge_daily_rates(rates: DataFrame) -> DataFrame:
+    """One current (cpc, ctr) per campaign day from all delivered records."""
+    return usable_rates(latest_rates(rates))
+
+
 def default_traffic_rates(bridge: DataFrame, seed: str = config.DEFAULT_RATE_SEED) -> DataFrame:
     """Hashed stand-in CPC and CTR for each owned day."""
     key, day = F.col("campaign_key"), F.col("date_day")

@@ -171,17 +171,11 @@ def raw_quality_profile(
         ("cancellation_lines", F.col("invoice").startswith("C")),
         ("outside_calendar", F.col("invoicedate").isNotNull() & ((day < first) | (day > last))),
     ]
-    groups = raw.groupBy(line_fingerprint(RAW_SOURCE_COLUMNS).alias("_fp")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("loaded_at").alias("_loads"),
-        *[F.count_if(flag).alias(name) for name, flag in flags],
-    )
-    totals = groups.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in flags],
-        F.count(F.lit(1)).alias("_distinct8"),
-        F.coalesce(F.sum("_loads"), F.lit(0)).alias("_distinct9"),
-    )
+    # Properties are counted where the lines are read; only fingerprints and load times are shuffled.
+    counted = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(flag).alias(name) for name, flag in flags])
+    groups = raw.groupBy(line_fingerprint(RAW_SOURCE_COLUMNS).alias("_fp")).agg(F.count_distinct("loaded_at").alias("_loads"))
+    distinct = groups.agg(F.count(F.lit(1)).alias("_distinct8"), F.coalesce(F.sum("_loads"), F.lit(0)).alias("_distinct9"))
+    totals = counted.join(distinct)  # one row each
     repeat = F.col("rows") - F.col("_distinct9")
     redelivered = F.col("rows") - F.col("_distinct8") - repeat
     ordered = ["rows"] + [name for name, _ in flags if name != "outside_calendar"]

@@ -130,7 +130,7 @@ def attribute_sales(spark: SparkSession, folder: str) -> DataFrame:
 def daily_rates_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current CPC / CTR per campaign day, upserted into the published rate table."""
     m = _model(spark, folder)
-    return warehouse.upsert_rates(_store(spark, folder), m.rates, warehouse.rates_table_name(folder))
+    return warehouse.upsert_rates(_store(spark, folder), m.rates, warehouse.rates_table_name(folder), whole_feed=True)
 
 
 def default_traffic_rates(spark: SparkSession, folder: str) -> DataFrame:

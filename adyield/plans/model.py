@@ -231,3 +231,9 @@ def model_for(spark: SparkSession, folder: str, **params) -> CampaignModel:
     while len(_OPEN_MODELS) > _MAX_OPEN_MODELS:
         _OPEN_MODELS.pop(next(iter(_OPEN_MODELS))).release()
     return model
+
+
+def release_models() -> None:
+    """Release the shared models and their cached frames; later jobs derive them anew."""
+    while _OPEN_MODELS:
+        _OPEN_MODELS.popitem()[1].release()

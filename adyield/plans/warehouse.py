@@ -217,18 +217,21 @@ def rates_table_name(source: str) -> str:
     return "daily_rates_current_" + hashlib.sha256(source.encode("utf-8")).hexdigest()[:12]
 
 
-def upsert_rates(store: TableStore, deliveries: DataFrame, table: str = "daily_rates_current") -> DataFrame:
-    """Merge new deliveries into the published current-rate table.
-
-    The current rows re-enter the merge as records, so a restatement (later
-    ``reported_at``) replaces its day's row and a repeated record changes
-    nothing; re-running with the whole feed gives the same table.
+def upsert_rates(
+    store: TableStore, deliveries: DataFrame, table: str = "daily_rates_current", whole_feed: bool = False
+) -> DataFrame:
+    """Merge new deliveries into the published current-rate table; return the current rates.
+
+    The table keeps each day's winning record as delivered. It re-enters the
+    merge, so a restatement (later ``reported_at``) replaces its day's row, a
+    repeated record changes nothing, and deliveries give the same rates in
+    one merge or in many. With ``whole_feed`` the deliveries are all there
+    are: days that a replaced feed no longer holds leave the table.
     """
     records = deliveries.select(*[f.name for f in schemas.DAILY_RATES.fields])
-    if table in store.current().get("tables", {}):
+    if not whole_feed and table in store.current().get("tables", {}):
         records = records.unionByName(store.read(table).select(*records.columns))
-    merged = attribution.merge_daily_rates(records)
-    return store.write_and_publish(table, merged)
+    return attribution.usable_rates(store.write_and_publish(table, attribution.latest_rates(records)))
 
 
 def export_by_date(store: TableStore, perf: DataFrame, table: str = "performance_export") -> DataFrame:

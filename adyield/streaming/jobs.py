@@ -372,15 +372,16 @@ def run_rates_upsert(
         if ledger.is_committed(batch_id):
             return
         current = ledger.read_latest("current_rates", merged_schema, before=batch_id)
-        merged = attribution.merge_daily_rates(batch.select(*merged_schema.fieldNames()).unionByName(current))
-        ledger.commit(batch_id, {"current_rates": ledger.write(batch_id, "current_rates", merged)})
+        latest = attribution.latest_rates(batch.select(*merged_schema.fieldNames()).unionByName(current))
+        ledger.commit(batch_id, {"current_rates": ledger.write(batch_id, "current_rates", latest)})
 
     stream = file_stream(spark, source_dir, schemas.DAILY_RATES, max_files_per_trigger)
     return _run(stream, handle, checkpoint, available_now)
 
 
 def current_rates_result(spark: SparkSession, root: str) -> DataFrame:
-    return BatchLedger(spark, root).read_latest("current_rates", schemas.DAILY_RATES)
+    """The current rates of a ``run_rates_upsert`` stream; its state keeps the records as delivered."""
+    return attribution.usable_rates(BatchLedger(spark, root).read_latest("current_rates", schemas.DAILY_RATES))
 
 
 # -- event-time windows --------------------------------------------------------------

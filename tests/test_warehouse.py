@@ -91,6 +91,22 @@ def test_rate_upsert_is_idempotent_and_applies_restatements(spark, scratch_dir):
     assert once.columns == [f.name for f in schemas.DAILY_RATES.fields]
 
 
+def test_rate_ties_split_over_deliveries_merge_as_at_once(spark, scratch_dir):
+    # Made up for the test: two records of one delivery time, of which the winner's CTR is impossible.
+    rates = spark.sql(
+        "SELECT 1L campaign_key, DATE'2011-01-01' rate_date, CAST(1.5 AS decimal(8,2)) cpc, CAST(c AS decimal(8,4)) ctr,"
+        " TIMESTAMP'2011-01-02 06:00:00' reported_at FROM VALUES (2.54), (0.03) t(c)"
+    )
+    store = TableStore(spark, os.path.join(scratch_dir, "ties"))
+    for part in (F.col("ctr") > 1, F.col("ctr") < 1):
+        stepwise = warehouse.upsert_rates(store, rates.where(part), "rates")
+    assert [tuple(r)[3] for r in stepwise.collect()] == [None]
+    # A replaced feed leaves nothing of the old one.
+    other = rates.withColumn("campaign_key", F.lit(2).cast("long"))
+    replaced = warehouse.upsert_rates(store, other, "rates", whole_feed=True)
+    assert [r.campaign_key for r in replaced.collect()] == [2]
+
+
 def test_performance_fact_agrees_with_the_written_sales_fact(spark, scratch_dir):
     built = warehouse.build_warehouse(spark, data_dir("odd"), os.path.join(scratch_dir, "p"))
     direct = warehouse.performance_from_fact(built)
