@@ -1,11 +1,11 @@
 """Replace personal data with surrogates of the same kind and format.
 
 E-mail addresses, phone, card and account numbers, network addresses, secrets
-and titled names are found by pattern. Each distinct value gets one surrogate
-from a keyed hash, so the same person or number reads the same in every
-document, and different ones stay different: surrogates that coincide with one
-another or with a value that occurs in the texts are drawn again. Everything
-here is built-in Spark expressions.
+and titled names are found by pattern. Each distinct value, and each distinct
+word of a name, gets one surrogate from a keyed hash, so the same person or
+number reads the same in every document, and different ones stay different:
+surrogates that coincide with one another or with a value that occurs in the
+texts are drawn again. Everything here is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from adyield.llm.frames import written
 FEMALE_TITLES = "Mrs|Ms|Frau|Señora|Madame|Госпожа"
 MALE_TITLES = "Mr|Herr|Señor|Monsieur|Господин"
 
+TITLE = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+
 # Kinds in order of precedence. None starts inside a word or a number.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?[\w+/-]{8,})(?!\w)",
-    "name": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",
@@ -39,6 +41,7 @@ GIVEN = {
     ("female", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга",
     ("male", "cyrillic"): "Антон Борис Иван Игорь Олег Павел Пётр Юрий",
 }
+ROLES = ["surname", "female", "male"]  # what a word of a name is; given names by gender
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we li ru", "cyrillic": "ба де ви го ка ле ми но па ре си то ва зе ли ру"}
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
 
@@ -79,18 +82,32 @@ def _card(value: Column, digest: Column) -> Column:
     return F.concat(body, F.element_at(fits, 1))
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
-    """Title kept; given name by gender and script; surname by script, the same with and without a given name."""
-    words = F.split(value, " ")
+def _name_word(value: Column, kind: Column, digest: Column, attempt: Column) -> Column:
+    """A surname or given name of the same script; each further attempt draws from 16 times as many."""
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike(f"^(?:{FEMALE_TITLES})\\b"), "female").otherwise("male")
-    family, given = _digest(key, F.element_at(words, -1), attempt), _digest(key, F.element_at(words, 2), attempt)
-    surname, first = F.lit(None), F.lit(None)
-    for kind, syllables in SYLLABLES.items():
-        surname = F.when(script == kind, F.initcap(F.concat(*(_pick(syllables, _draw(family, i)) for i in (0, 3, 6, 9, 12))))).otherwise(surname)
-    for (sex, kind), names in GIVEN.items():
-        first = F.when((script == kind) & (gender == sex), _pick(names, _draw(given, 0))).otherwise(first)
-    return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, first), surname)
+    out = F.lit(None)
+    for alphabet, syllables in SYLLABLES.items():
+        drawn = [_pick(syllables, _draw(digest, 3 * i)) for i in range(16)]
+        more = [F.when(attempt > i, syllable) for i, syllable in enumerate(drawn[5:15])]
+        out = F.when((script == alphabet) & (kind == "surname"), F.initcap(F.concat_ws("", *drawn[:5], *more))).otherwise(out)
+        for gender in ROLES[1:]:
+            given = F.concat_ws("", _pick(GIVEN[gender, alphabet], _draw(digest, 45)), F.when(attempt > 0, drawn[0]), *more)
+            out = F.when((script == alphabet) & (kind == gender), given).otherwise(out)
+    return out
+
+
+def _parts(value: Column) -> Column:
+    """What gets a surrogate of its own: every word of a titled name with its role, any other value as a whole."""
+    words = F.split(F.regexp_replace(value, f"^{TITLE}", ""), " ")
+    gender = F.when(value.rlike(f"^(?:{FEMALE_TITLES})[. ]"), "female").otherwise("male")
+    named = F.transform(words, lambda w, i: F.struct(w.alias("value"), F.when(i == F.size(words) - 1, "surname").otherwise(gender).alias("role")))
+    whole = F.array(F.struct(value.alias("value"), F.lit(None).cast("string").alias("role")))
+    return F.when(value.rlike(f"^{TITLE}"), named).otherwise(whole)
+
+
+def _replaced(value: Column, known: Column) -> Column:
+    """The surrogate of a value, or of each word of a name; titles stay."""
+    return F.coalesce(known[value], F.array_join(F.transform(F.split(value, " "), lambda w: F.coalesce(known[w], w)), " "))
 
 
 def kind_of(value: Column) -> Column:
@@ -107,14 +124,22 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     mail = F.concat(local, F.lit("@mail"), F.pmod(_draw(digest, 40), F.lit(1000)), F.lit(".example.com"))
     address = F.concat_ws(".", *(F.pmod(_draw(digest, i), F.lit(254)) + 1 for i in (0, 3, 6, 9)))
     out = F.when(kind == "email", mail).when(kind == "address", address).when(kind == "card", _card(value, digest))
-    out = out.when(kind == "name", _name(value, key, attempt)).otherwise(rest)
+    out = out.when(kind.isin(ROLES), _name_word(value, kind, digest, attempt)).otherwise(rest)
     # Where a format is nearly used up, a longer surrogate is better than an ambiguous one.
     return F.when(attempt >= 10, F.concat(out, F.lit("-"), F.substr(digest, F.lit(1), F.lit(12)))).otherwise(out)
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """One distinct ``surrogate`` for each distinct ``value``, none of them a value that occurs itself."""
-    known = written(values.select("value").distinct().withColumn("kind", kind_of(F.col("value"))), "found-values")
+    """One distinct ``surrogate`` for each distinct ``value``, none of them a value that occurs itself.
+
+    A column ``role`` may mark words of names; a word in several roles gets a
+    surrogate for the most frequent one.
+    """
+    role = F.col("role") if "role" in values.columns else F.lit(None).cast("string")
+    uses = values.groupBy("value").agg(*(F.count_if(role == r).alias(r) for r in ROLES))
+    most = F.greatest(*ROLES)
+    kind = F.coalesce(*(F.when((most > 0) & (F.col(r) == most), r) for r in ROLES), kind_of(F.col("value")))
+    known = written(uses.select("value", kind.alias("kind")), "found-values")
     drawn = known.withColumn("attempt", F.lit(0))
     taken = known.select(F.col("value").alias("surrogate"), F.lit(True).alias("occurs"))
     while True:
@@ -146,10 +171,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # Documents with the same list of values, copies above all, share one look-up.
     listed = docs.where(has).withColumn("found_values", found).withColumn("found_key", F.sha2(F.array_join("found_values", "\u001f"), 256))
     lists = listed.groupBy("found_key").agg(F.first("found_values").alias("found_values"))
-    lists = written(lists.select("found_key", F.explode(F.array_distinct("found_values")).alias("value")), "value-lists")
-    pairs = lists.join(assign_surrogates(lists, key), "value").groupBy("found_key")
-    maps = written(pairs.agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("found_map")), "replacements")
+    parts = F.flatten(F.transform(F.array_distinct("found_values"), _parts))
+    lists = written(lists.select("found_key", F.inline(parts)), "value-lists")
+    pairs = lists.select("found_key", "value").join(assign_surrogates(lists, key), "value").groupBy("found_key")
+    maps = written(pairs.agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("found_map")), "replacements")
     gaps = F.split("text", ANY, -1)
-    swapped = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.col("found_map")[F.get("found_values", i)], F.lit(""))))
+    swapped = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(_replaced(F.get("found_values", i), F.col("found_map")), F.lit(""))))
     changed = listed.join(maps, "found_key").withColumn("text", F.array_join(swapped, "")).withColumn("n_replaced", F.size("found_values"))
     return changed.select(*docs.columns, "n_replaced").unionByName(plain)
