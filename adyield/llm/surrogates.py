@@ -1,7 +1,8 @@
 """Replace personal data with surrogates of the same kind and format.
 
 E-mail addresses, phone, card and account numbers, network addresses, secrets
-and titled names are found by pattern. Each distinct value, and each distinct
+and titled names are found by pattern, and so are the words of a titled name
+wherever else they stand in the same document. Each distinct value, and each distinct
 word of a name, gets one surrogate from a keyed hash, so the same person or
 number reads the same in every document, and different ones stay different:
 surrogates that coincide with one another or with a value that occurs in the
@@ -10,7 +11,9 @@ texts are drawn again. Everything here is built-in Spark expressions.
 
 from __future__ import annotations
 
+import hmac
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +24,41 @@ FEMALE_TITLES = "Mrs|Ms|Frau|Señora|Madame|Госпожа"
 MALE_TITLES = "Mr|Herr|Señor|Monsieur|Господин"
 
 TITLE = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+# A capitalised word of a name (no possessive s), one or more initials, and what may stand before a surname.
+WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’](?=\p{Lu}\p{L}|\p{L}{3}))++"
+INITIALS = r"(?:\p{Lu}\.)++(?= \p{Lu})"
+PARTICLES = "(?:(?:de|del|la|las|los|da|das|do|dos|di|du|van|von|den|der|ter|bin|al) )*+"
+PART = f"{PARTICLES}(?:{INITIALS}|{WORD}(?:-{WORD})*+)"
+
+# Neither inside a longer number nor at its end.
+ALONE = r"(?<![\w+])(?<!\d[.,/-])", r"(?!\w|[.,/-]\d)"
+PHONES = [
+    r"(?<![\w+])(?:(?:\+\d{1,3}|\d)[ .-]?)?\(\d{2,5}\)[ .-]?(?:\d{3}[ .-]\d{2}[ .-]\d{2}|\d{3,4}[ .-]?\d{3,4})(?!\w)",
+    r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",
+    # 212-555-0187, 1 212 555 0187
+    r"(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}".join(ALONE),
+    # 8 495 123-45-67
+    r"(?:8[ -])?\d{3}[ -]\d{3}-\d{2}-\d{2}".join(ALONE),
+    # 030 12345678, 0171-1234567, 020 7946 0958; dates start with two digits or four
+    r"0\d{2,4}[ ./-]\d{3,4}(?:[ .-]?\d{2,4}){1,2}".join(ALONE),
+    # 01 23 45 67 89
+    r"0\d(?:[ .-]\d{2}){4}".join(ALONE),
+]
 
 # Kinds in order of precedence. None starts inside a word or a number.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?[\w+/-]{8,})(?!\w)",
-    "name": rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": f"{TITLE}{PART}(?: {PART})*+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",
+    "phone": "|".join(PHONES),
     "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\w-])",
     "id_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# A look at the first character spares most places the longer tests.
+STARTS = {"secret": "[AaPpSsTt]", "name": "[MFSHГ]", "iban": "[A-Z]"} | dict.fromkeys(["address", "phone", "card", "id_number"], r"[\d+(]")
+ANY = "|".join(f"(?={first})(?:{'|'.join(PATTERNS[k] for k in kinds)})" for first, kinds in groupby(PATTERNS, lambda k: STARTS.get(k, r"[\w.%+-]")))
 
 GIVEN = {
     ("female", "latin"): "Anna Clara Elena Emma Eva Ida Julia Laura Lena Lucia Maria Nora Olga Rosa Sara Vera",
@@ -97,17 +122,41 @@ def _name_word(value: Column, kind: Column, digest: Column, attempt: Column) ->
 
 
 def _parts(value: Column) -> Column:
-    """What gets a surrogate of its own: every word of a titled name with its role, any other value as a whole."""
+    """What gets a surrogate of its own: each word of a titled name with its role, any other value as a whole.
+
+    Bare repeats of names have no parts, as the titled name has them all.
+    """
     words = F.split(F.regexp_replace(value, f"^{TITLE}", ""), " ")
     gender = F.when(value.rlike(f"^(?:{FEMALE_TITLES})[. ]"), "female").otherwise("male")
-    named = F.transform(words, lambda w, i: F.struct(w.alias("value"), F.when(i == F.size(words) - 1, "surname").otherwise(gender).alias("role")))
+
+    def with_role(word: Column, i: Column) -> Column:
+        role = F.when(i == F.size(words) - 1, "surname").otherwise(gender)
+        return F.transform(F.split(word, "-"), lambda w: F.struct(w.alias("value"), role.alias("role")))
+
+    named = F.filter(F.flatten(F.transform(words, with_role)), lambda part: part["value"].rlike(f"^{WORD}$"))
     whole = F.array(F.struct(value.alias("value"), F.lit(None).cast("string").alias("role")))
-    return F.when(value.rlike(f"^{TITLE}"), named).otherwise(whole)
+    return F.when(value.rlike(f"^{TITLE}"), named).when(value.rlike(f"^(?:{ANY})$"), whole).otherwise(F.slice(whole, 1, 0))
+
+
+def _with_bare_names(text: Column) -> Column:
+    """The pattern of all values in a text, the words of its titled names included."""
+    titled = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+    words = F.array_distinct(F.filter(F.flatten(F.transform(titled, _parts)), lambda part: part["role"].isNotNull())["value"])
+    word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}_])"))
+    bare = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}_])(?=\p{Lu})"), word, F.lit("(?:[ -]"), word, F.lit(")*+"))
+    return F.when(F.size(words) > 0, bare).otherwise(ANY)
+
+
+def _replaced(value: Column, known: Column, key: str) -> Column:
+    """The surrogate of a value, or of each word of a name; titles and particles stay, initials change."""
+    order = sorted("ABCDEFGHIJKLMNOPQRSTUVWXYZ", key=lambda c: hmac.digest(key.encode(), c.encode(), "sha256"))
 
+    def swap(word: Column) -> Column:
+        changed = F.translate(word, "".join(order), "".join(order[1:] + order[:1]))
+        return F.coalesce(known[word], F.when(word.rlike(r"^(?:\p{Lu}\.)+$"), changed).otherwise(word))
 
-def _replaced(value: Column, known: Column) -> Column:
-    """The surrogate of a value, or of each word of a name; titles stay."""
-    return F.coalesce(known[value], F.array_join(F.transform(F.split(value, " "), lambda w: F.coalesce(known[w], w)), " "))
+    words = F.split(value, r"(?<=[ -])|(?=[ -])")
+    return F.coalesce(known[value], F.array_join(F.transform(words, swap), ""))
 
 
 def kind_of(value: Column) -> Column:
@@ -167,15 +216,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_replaced")
     has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     plain = docs.where(~has).withColumn("n_replaced", F.lit(0))
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    found = F.regexp_extract_all("text", F.col("found_pattern"), F.lit(0))
     # Documents with the same list of values, copies above all, share one look-up.
-    listed = docs.where(has).withColumn("found_values", found).withColumn("found_key", F.sha2(F.array_join("found_values", "\u001f"), 256))
+    listed = docs.where(has).withColumn("found_pattern", _with_bare_names(F.col("text"))).withColumn("found_values", found).withColumn("found_key", F.sha2(F.array_join("found_values", "\u001f"), 256))
     lists = listed.groupBy("found_key").agg(F.first("found_values").alias("found_values"))
     parts = F.flatten(F.transform(F.array_distinct("found_values"), _parts))
     lists = written(lists.select("found_key", F.inline(parts)), "value-lists")
     pairs = lists.select("found_key", "value").join(assign_surrogates(lists, key), "value").groupBy("found_key")
     maps = written(pairs.agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("found_map")), "replacements")
-    gaps = F.split("text", ANY, -1)
-    swapped = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(_replaced(F.get("found_values", i), F.col("found_map")), F.lit(""))))
+    gaps = F.split("text", F.col("found_pattern"), -1)
+    swapped = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(_replaced(F.get("found_values", i), F.col("found_map"), key), F.lit(""))))
     changed = listed.join(maps, "found_key").withColumn("text", F.array_join(swapped, "")).withColumn("n_replaced", F.size("found_values"))
     return changed.select(*docs.columns, "n_replaced").unionByName(plain)
