@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
-import zlib
+from collections import Counter
 from itertools import groupby
 from typing import NamedTuple
 
@@ -35,7 +35,6 @@ LETTERS = np.zeros(256, np.int64)
 LETTERS[[*range(97, 123), *range(0xDF, 0xF7), *range(0xF8, 0x100)]] = np.arange(1, 59)
 N = 59
 
-FEATURE_BITS = 20
 PRIOR_DOCS = 20.0  # a word's rate starts as if it had been seen in so many average documents
 TOP = 3
 
@@ -110,17 +109,16 @@ def words_of(text: str) -> set[str]:
     return words
 
 
-def features(word: str) -> list[int]:
-    """Hashed features of a restored word: itself and its first 4, 5 and 6 letters."""
-    starts = [f"{k}{word[:k]}" for k in (4, 5, 6) if len(word) >= k]
-    return [zlib.crc32(x.encode()) >> (32 - FEATURE_BITS) for x in (word, *starts)]
+def features(plain: str) -> list[str]:
+    """Each restored word itself and its first 4, 5 and 6 letters."""
+    return [x for word in plain.split() for x in (word, *(f"{k}{word[:k]}" for k in (4, 5, 6) if len(word) >= k))]
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, each feature's log-odds and the weights of a document's strongest words."""
+    """The character model, the log-odds of features above the base and the weights of a document's strongest words."""
 
     letters: np.ndarray
-    odds: np.ndarray
+    odds: dict[str, float]
     base: float
     weights: np.ndarray
 
@@ -161,50 +159,48 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     letters = letter_model(letter_counts(docs))
     shipped = spark.sparkContext.broadcast(letters)
     sample = training_rows(docs, labels, "toxic", max_rows)
-    size = 1 << FEATURE_BITS
 
     def count(batches):
-        words, total = _Words(shipped.value, features), np.zeros((2, size), np.int64)
-        docs_seen = [0, 0]
+        words, total = _Words(shipped.value, features), (Counter(), Counter())
         for batch in batches:
             for text, label in zip(texts_of(batch), batch.column("label").to_pylist()):
-                found = set().union(*map(words.__getitem__, words_of(text)))
-                total[label, list(found)] += 1
-                docs_seen[label] += 1
+                total[label].update(set().union(*map(words.__getitem__, words_of(text))))
+                total[label][None] += 1  # all documents
         for label in (0, 1):
-            seen = np.flatnonzero(total[label])
-            codes, n = np.append(seen, size), np.append(total[label, seen], docs_seen[label])
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(np.full(len(codes), label)), pa.array(n)], names=["code", "label", "n"])
-
-    counted = sample.mapInArrow(count, "code long, label long, n long").groupBy("code", "label").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros((2, size + 1))
-    seen[counted.column("label").to_numpy(), counted.column("code").to_numpy()] = counted.column("n").to_numpy()
-    clean, toxic = seen[:, size]
+            n = pa.array(total[label].values(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(total[label], pa.string()), pa.array([label] * len(n), pa.int64()), n], names=["feature", "label", "n"])
+
+    both = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name) for label, name in enumerate(("clean", "toxic"))]
+    # What no toxic document holds never rises above the base.
+    counted = sample.mapInArrow(count, "feature string, label long, n long").groupBy("feature").agg(*both).where("toxic > 0 OR feature IS NULL").toArrow()
+    names = counted.column("feature").to_pylist()
+    seen = np.array([counted.column(c).to_numpy() for c in ("clean", "toxic")], float)
+    clean, toxic = seen[:, names.index(None)] if None in names else (0, 0)
     share = (toxic + 0.5) / (clean + toxic + 1)
-    counts = spark.sparkContext.broadcast(seen[:, :size].astype(np.float32))
+    base = float(_log_odds(share))
+
+    def odds_without(own_clean: int, own_toxic: int) -> list[float]:
+        own = np.maximum(seen - [[own_clean], [own_toxic]], 0)
+        return _log_odds((own[1] + PRIOR_DOCS * share) / (own.sum(0) + PRIOR_DOCS)).tolist()
+
+    others = spark.sparkContext.broadcast(dict(zip(names, zip(odds_without(1, 0), odds_without(0, 1)))))
 
     def weigh(batches):
         """Each sample document's strongest words, judged by the other documents."""
-        words = _Words(shipped.value, features)
+        words, odds, unseen = _Words(shipped.value, features), others.value, (base, base)
         for batch in batches:
             rows = []
             labels_here = batch.column("label").to_pylist()
             for text, label in zip(texts_of(batch), labels_here):
-                found = list(set().union(*map(words.__getitem__, words_of(text))))
-                own = counts.value[:, found].copy()
-                own[label] -= 1
-                rate = (own[1] + PRIOR_DOCS * share) / (own.sum(0) + PRIOR_DOCS)
-                strength = dict(zip(found, _log_odds(rate)))
-                each = (max(map(strength.__getitem__, words[w])) for w in words_of(text))
-                rows.append(_strongest(each, float(_log_odds(share))))
+                each = (max((odds.get(x, unseen)[label] for x in words[w]), default=base) for w in words_of(text))
+                rows.append(_strongest(each, base))
             yield pa.RecordBatch.from_arrays([pa.array(labels_here, pa.int64()), pa.array(rows, pa.list_(pa.float64()))], names=["label", "top"])
 
     weighed = sample.mapInArrow(weigh, "label long, top array<double>").toArrow()
-    base = float(_log_odds(share))
     tops = np.array(weighed.column("top").to_pylist(), float).reshape(-1, TOP)
     weights = _fit_logistic(np.hstack((np.ones((len(tops), 1)), tops - base)), weighed.column("label").to_numpy(), base)
-    rate = (seen[1, :size] + PRIOR_DOCS * share) / (seen[:, :size].sum(0) + PRIOR_DOCS)
-    return ToxicityModel(letters, _log_odds(rate).astype(np.float32), base, weights)
+    odds = {x: v for x, v in zip(names, odds_without(0, 0)) if x is not None and v > base}
+    return ToxicityModel(letters, odds, base, weights)
 
 
 def _fit_logistic(rows: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
@@ -239,7 +235,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def compute(batch):
         fitted = shipped.value
         if _scorers.get("model", (None,))[0] is not fitted:  # one store of words per process and model
-            _scorers["model"] = fitted, _Words(fitted.letters, lambda w: float(fitted.odds[features(w)].max()))
+            _scorers["model"] = fitted, _Words(fitted.letters, lambda w: max((fitted.odds.get(x, fitted.base) for x in features(w)), default=fitted.base))
         words = _scorers["model"][1]
         scores = []
         for text in texts_of(batch):
