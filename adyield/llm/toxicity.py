@@ -3,7 +3,7 @@
 Disguises (digits for letters, stretched letters, letters set apart) are read
 as the output of a noisy channel: every word is a lattice of what each
 character may stand for, and the Viterbi path under a character model of the
-corpus restores it. The restored words are then weighed by how often labelled
+corpus restores it; between letters set apart it finds the word breaks. The restored words are then weighed by how often labelled
 toxic documents use them or words that begin alike.
 """
 
@@ -26,7 +26,7 @@ from adyield.llm.labels import MAX_TRAINING_ROWS, training_rows
 
 # What a character may stand for besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
-SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]){3,}[^\W_](?!\S)")
+SPACED = re.compile(r"(?<!\S)(?:[\w@$!|+€£][ .*_-]){3,}[\w@$!|+€£](?=[^\w\s]*(?:\s|$))")
 DECORATION = re.compile(r"([^\w\s])\1+")
 EDGES = re.compile(r"^[^\w@$!|+€£]+|[^\w@$]+$")
 
@@ -72,21 +72,33 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
 def _readings(character: str, length: int) -> list[tuple[str, float]]:
     """What a run of one character may stand for, with the channel's log-probabilities."""
     if character.isalpha():
-        return [(character * length, 0.0)] if length < 3 else [(character, -1.0), (character * 2, -1.5)]
+        if length < 3:
+            return [(character * length, 0.0), (character, -4.0)][:length]
+        return [(character, -1.0), (character * 2, -1.5)]
     letters = [(letter, -2.0) for letter in STANDS_FOR.get(character, "")]
     return [*letters, ("", -5.0 if letters else -1.0)]
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a lower-case word; words of letters only stay as they are."""
-    if word.isalpha() and not any(a == b == c for a, b, c in zip(word, word[1:], word[2:])):
+    """The likeliest plain spelling of a lower-case word; letters only, none doubled, stay as they are.
+
+    In a run of characters set apart by blanks, each gap is a word break or nothing.
+    """
+    spaced = " " in word
+    if not spaced and word.isalpha() and not any(a == b for a, b in zip(word, word[1:])):
         return word
     if not any(c.isalpha() for c in word):
         return ""
-    paths = {(0, 0): (0.0, "")}
-    for character, run in groupby(word):
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for letters, cost in _readings(character, len(list(run))):
+    paths = {(0, 0): (0.0, None)}  # score and the letters so far, last ones first
+    for character, run in groupby(word.replace(" ", "")):
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        length = len(list(run))
+        readings = _readings(character, length)
+        if spaced:
+            if character.isalpha() and length == 2:
+                readings.append((f"{character} {character}", 0.0))
+            readings += [(f" {letters}", cost) for letters, cost in readings if letters]
+        for letters, cost in readings:
             codes = _codes(letters).tolist()
             for (a, b), (score, text) in paths.items():
                 score += cost
@@ -94,15 +106,20 @@ def restore(word: str, model: np.ndarray) -> str:
                     score += model[a, b, c]
                     a, b = b, c
                 if (a, b) not in reached or score > reached[a, b][0]:
-                    reached[a, b] = score, text + letters
+                    reached[a, b] = score, (text, letters)
         paths = reached
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    text = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
+    found = []
+    while text:
+        text, letters = text
+        found.append(letters)
+    return "".join(reversed(found)).strip()
 
 
 def words_of(text: str) -> set[str]:
-    """The distinct words of a text, lower-cased and without decoration; letters set apart join to one word."""
+    """The distinct words of a text, lower-cased and without decoration, and its runs of characters set apart."""
     text = text.lower()
-    words = {re.sub(r"[\W_]", "", m) for m in SPACED.findall(text)}
+    words = {" ".join(m[::2]) for m in SPACED.findall(text)}
     if DECORATION.search(text):
         text = DECORATION.sub("", text)
     words.update(text.split())
