@@ -7,12 +7,14 @@ Tokenizer files are taken from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.llm import (
     fingerprints,
+    merkle,
     mixing,
     near_duplicate_groups,
     pieces,
@@ -20,10 +22,11 @@ from adyield.llm import (
     surrogates,
     token_files,
     toxicity,
+    vector_codes,
     vector_search,
     warc,
 )
-from adyield.llm.frames import read_bytes
+from adyield.llm.frames import read_bytes, written
 from adyield.llm.labels import held_out
 
 END_ID = 2
@@ -116,3 +119,25 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced; the key comes from SURROGATE_KEY."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key())
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors as codes of four bytes, with their error and that of their label."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    codes = vector_codes.with_label_error(written(codes, "vector-codes"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return codes.select("vec_id", "code", "error", "label_error", digest)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which every third text changed its case."""
+    docs = _table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(changed, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", merkle.leaf_digest(*others, F.col("text")).alias("leaf"), merkle.leaf_digest(*others, text).alias("found"))
+    proofs = merkle.prove_leaves(leaves).withColumn("folded_root", merkle.fold(F.col("found"), F.col("path")))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
