@@ -19,6 +19,7 @@ from adyield.llm import (
     near_duplicate_groups,
     pieces,
     quality,
+    repeated_text,
     surrogates,
     token_files,
     toxicity,
@@ -141,3 +142,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 50 bytes that an earlier one holds."""
+    left = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
