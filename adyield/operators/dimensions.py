@@ -143,6 +143,45 @@ def dim_product(raw: DataFrame) -> DataFrame:
     )
 
 
+def _continued(df: DataFrame, order_by: list[Column], key_name: str, known: DataFrame | None) -> DataFrame:
+    """Number the rows of ``df`` in order, from the highest key of ``known`` on."""
+    highest = max(0, known.agg(F.max(key_name)).first()[0] or 0) if known is not None else 0
+    return dense_keys(df, order_by, key_name).withColumn(key_name, F.col(key_name) + highest)
+
+
+def added_customers(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Dimension rows of the (customer, country) pairs that ``known`` lacks.
+
+    Without ``known`` these are the whole dimension, its unknown member included.
+    """
+    pairs = lines.where("customer_id IS NOT NULL").select("customer_id", F.col("country").alias("customer_country")).distinct()
+    if known is not None:
+        held = known.select(F.col("customer_id").alias("_id"), F.col("customer_country").alias("_country"))
+        same = (F.col("customer_id") == F.col("_id")) & F.col("customer_country").eqNullSafe(F.col("_country"))
+        pairs = pairs.join(held, same, "left_anti")
+    keyed = _continued(pairs, [F.asc("customer_id"), F.asc_nulls_last("customer_country")], "customer_key", known)
+    rows = keyed.select("customer_key", "customer_id", "customer_country", region_of("customer_country").alias("region"))
+    if known is not None:
+        return rows
+    unknown = {"customer_key": config.UNKNOWN_KEY, "customer_country": config.UNKNOWN_CUSTOMER_COUNTRY, "region": config.UNKNOWN_REGION}
+    return with_unknown_member(rows, unknown)
+
+
+def merged_products(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The product dimension after new lines: old keys stay, descriptions may rise, new codes follow."""
+    if known is None:
+        return dim_product(lines.select("stockcode", "description"))
+    seen = (
+        lines.where("stockcode IS NOT NULL").groupBy(F.col("stockcode").alias("stock_code")).agg(F.max("description").alias("seen"))
+    )
+    kept = known.join(seen, "stock_code", "left").select(
+        "product_key", "stock_code", F.greatest("description", "seen").alias("description")
+    )
+    new = seen.join(known.select("stock_code"), "stock_code", "left_anti")
+    keyed = _continued(new, [F.asc("stock_code")], "product_key", known)
+    return kept.unionByName(keyed.select("product_key", "stock_code", F.col("seen").alias("description")))
+
+
 def _rejection_reason():
     per_key = Window.partitionBy("campaign_key")
     return (

@@ -8,14 +8,16 @@ full warehouse builds, and return the published rows.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adyield import config
 from adyield.operators import analysis, attribution, checks, dimensions, reports
-from adyield.plans import modeling, warehouse
+from adyield.plans import modeling, refresh, warehouse
 from adyield.plans.model import CampaignModel, model_for
-from adyield.sources.readers import read_raw_transactions, table_path
+from adyield.sources.readers import read_inputs, read_raw_transactions, table_path
 from adyield.sources.store import TableStore
 
 
@@ -444,3 +446,17 @@ def seasonal_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A 28-day forecast of daily gross and attributed revenue."""
     return modeling.revenue_forecast(_model(spark, folder))
+
+
+def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact of a warehouse that is built once and then takes up newly loaded lines only.
+
+    The first run builds it from the lines loaded before the restatement
+    cutoff; every run adds what has been loaded since.
+    """
+    store = TableStore(spark, f"{_store(spark, folder).root}-refreshed")
+    inputs = read_inputs(spark, folder, validate=True)
+    if not store.latest_version():
+        refresh.refresh_warehouse(store, inputs, _dt.datetime.fromisoformat(config.RESTATEMENT_CUTOFF))
+    refresh.refresh_warehouse(store, inputs)
+    return store.read("fact_sales")

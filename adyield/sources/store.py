@@ -128,26 +128,54 @@ class TableStore:
                 return json.loads(text)
         return {"tables": {}}
 
-    def publish(self, tables: dict[str, str], build_id: str | None = None, replace_all: bool = False) -> int:
-        """Make ``tables`` current in one step; returns the manifest version."""
+    def publish(
+        self,
+        tables: dict[str, str | list[str]],
+        build_id: str | None = None,
+        replace_all: bool = False,
+        notes: dict | None = None,
+        after: int | None = None,
+    ) -> int:
+        """Make ``tables`` current in one step; returns the manifest version.
+
+        A table is one folder or a list of folders that together hold its
+        rows. ``notes`` are kept with the manifest until replaced. With
+        ``after``, nothing is published unless that version is still the
+        latest, so a writer that built on it cannot undo another's work.
+        """
         for _ in range(100):
             versions = self._versions()
-            version = (versions[-1] + 1) if versions else 1
-            merged = {} if replace_all else dict(self.current().get("tables", {}))
+            latest = versions[-1] if versions else 0
+            if after is not None and latest != after:
+                raise RuntimeError(f"{self.root} was published to meanwhile (version {latest}, not {after})")
+            version = latest + 1
+            before = self.current()
+            merged = {} if replace_all else dict(before.get("tables", {}))
             merged.update(tables)
-            body = json.dumps({"version": version, "build_id": build_id, "tables": merged}, sort_keys=True)
+            content = {"version": version, "build_id": build_id, "tables": merged, "notes": notes or before.get("notes", {})}
+            body = json.dumps(content, sort_keys=True)
             if self._create(f"{self.root}/{MANIFESTS}/{version:010d}.json", body):
                 return version
         raise RuntimeError(f"could not publish a manifest under {self.root}")
 
-    def folder(self, name: str) -> str:
+    def latest_version(self) -> int:
+        """Number of the latest manifest; 0 before the first."""
+        return max(self._versions(), default=0)
+
+    def folders(self, name: str) -> list[str]:
+        """All folders of a table; none if it has not been published."""
+        found = self.current().get("tables", {}).get(name, [])
+        return [found] if isinstance(found, str) else found
+
+    def folder(self, name: str) -> str | list[str]:
         tables = self.current().get("tables", {})
         if name not in tables:
             raise KeyError(f"table {name} has not been published under {self.root}")
         return tables[name]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.folder(name))
+        folder = self.folder(name)
+        return self.spark.read.parquet(*([folder] if isinstance(folder, str) else folder))
 
     def write_and_publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh of one table: write a new folder, publish it, read it back."""
