@@ -57,7 +57,8 @@ def _dimension_key(col: str):
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
 
-def _sized(dim: DataFrame, rows: int | None) -> DataFrame:
+def sized_broadcast(dim: DataFrame, rows: int | None) -> DataFrame:
+    """Broadcast a join side if its counted rows are few; else leave the join to Spark."""
     return F.broadcast(dim) if rows is not None and rows <= DIMENSION_BROADCAST_ROWS else dim
 
 
@@ -90,8 +91,8 @@ def fact_sales(
         "*", _lookup_key("customer_id").alias("_ck"), _lookup_key("stock_code").alias("_pk")
     )
     return (
-        lines.join(_sized(product_keys, product_rows), "_pk", "left")
-        .join(_sized(customer_keys, customer_rows), "_ck", "left")
+        lines.join(sized_broadcast(product_keys, product_rows), "_pk", "left")
+        .join(sized_broadcast(customer_keys, customer_rows), "_ck", "left")
         .select(
             "date_key",
             F.coalesce("customer_key", F.lit(config.UNKNOWN_KEY)).cast("bigint").alias("customer_key"),

@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield import config
-from adyield.operators import analysis, attribution, checks, dimensions, reports
-from adyield.plans import modeling, refresh, warehouse
+from adyield.operators import analysis, attribution, baskets, checks, cleaning, dimensions, reports, retention, returns
+from adyield.plans import modeling, refresh, views, warehouse
 from adyield.plans.model import CampaignModel, model_for
 from adyield.sources.readers import read_inputs, read_raw_transactions, table_path
 from adyield.sources.store import TableStore
@@ -460,3 +460,35 @@ def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame
         refresh.refresh_warehouse(store, inputs, _dt.datetime.fromisoformat(config.RESTATEMENT_CUTOFF))
     refresh.refresh_warehouse(store, inputs)
     return store.read("fact_sales")
+
+
+def clean_transactions_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines in one spelling and counted once, published beside a quarantine of all others."""
+    store = _store(spark, folder)
+    cleaned = cleaning.clean_lines(read_raw_transactions(spark, table_path(folder, "raw_transactions"), validate=True))
+    single = store.write_and_publish("clean_transactions", cleaning.single_lines(cleaned.where("reason IS NULL")))
+    store.write_and_publish("quarantined_transactions", cleaning.quarantine(cleaned, single))
+    return single.drop("copies")
+
+
+def return_adjusted_campaign_roas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's sales less the returns of what it sold, and the return on ad spend that remains."""
+    m = _model(spark, folder)
+    return returns.return_adjusted_roas(m.raw, m.bridge, m.accepted_campaigns, m.rate)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in at least 0.1% of baskets that customers combine more often than chance."""
+    return baskets.products_bought_together(_model(spark, folder).raw)
+
+
+def acquisition_channel_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each channel's new customers who still buy in every later month."""
+    m = _model(spark, folder)
+    return retention.acquisition_channel_retention(m.raw, m.bridge, m.accepted_campaigns)
+
+
+def warehouse_views_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, store its three views in the catalog and count what another session reads."""
+    built = warehouse.build_warehouse(spark, folder, warehouse.default_root(spark))
+    return views.view_row_counts(spark, views.publish_views(spark, built.folders))

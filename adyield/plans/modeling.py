@@ -20,7 +20,8 @@ from adyield.functions.arith import safe_ratio
 from adyield.functions.calendar import day_of_week_num
 from adyield.operators import reports
 from adyield.operators.attribution import bridge_date_to_campaign, campaign_date_matches
-from adyield.plans.model import CampaignModel, materialize
+from adyield.operators.sales import daily_gross_sales
+from adyield.plans.model import CampaignModel
 from adyield.sources.readers import Inputs
 
 
@@ -128,12 +129,17 @@ def revenue_forecast(model: CampaignModel, horizon_days: int = 28, history_weeks
     Gross: the mean of the same weekday over the last ``history_weeks`` weeks
     of history (a seasonal-naive level). Attributed revenue: the attribution
     rate times that gross on days a campaign owns, 0 otherwise. The history
-    is every dated line, within the warehouse calendar or after it, and the
-    campaigns are matched to the forecast days themselves.
+    ends with the last sale, within the warehouse calendar or after it, and
+    counts sales as the revenue trend does, once for each country of a
+    customer. Campaigns are matched to the forecast days themselves.
     """
-    sold = model.staged.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date")
-    days = materialize(sold.agg(F.sum("line_revenue").cast("double").alias("gross")))
-    last_day = days.where(F.col("gross") != 0).agg(F.max("transaction_date")).first()[0] or model.start
+    sold = model.staged.where(F.col("line_revenue") != 0).agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    last_day = sold[1] or model.start
+    first_day = last_day - _dt.timedelta(days=7 * history_weeks - 1)
+    gross = daily_gross_sales(model.staged, model.fanout, None, first_day, 7 * history_weeks, model.fanout_rows)
+    days = gross.select(
+        F.date_add(F.lit(first_day), F.col("date_key").cast("int") - 1).alias("transaction_date"), F.col("gross_revenue").cast("double").alias("gross")
+    )
     last = F.lit(last_day)
     history = days.sparkSession.range(7 * history_weeks).select(F.date_sub(last, F.col("id").cast("int")).alias("transaction_date"))
     recent = history.join(F.broadcast(days), "transaction_date", "left").select(

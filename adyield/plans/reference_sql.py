@@ -465,6 +465,71 @@ JOIN bridge b ON b.date_day = f.first_day GROUP BY 1"""
 
 PERFORMANCE_EXPORT_BY_DATE = FACT_CAMPAIGN_PERFORMANCE
 
+CLEAN_TRANSACTIONS_LOAD = """WITH trimmed AS (
+  SELECT trim(invoice) AS invoice, upper(trim(stockcode)) AS stockcode, description, quantity, invoicedate, price, customer_id,
+         trim(country) AS country, loaded_at FROM raw_transactions
+),
+spelling AS (
+  SELECT lower(country) AS name, country, row_number() OVER (PARTITION BY lower(country) ORDER BY count(*) DESC, country) AS place
+  FROM trimmed WHERE country IS NOT NULL GROUP BY country
+)
+SELECT t.invoice, t.stockcode, t.description, t.quantity, t.invoicedate, t.price, t.customer_id, s.country, min(t.loaded_at) AS loaded_at
+FROM trimmed t LEFT JOIN spelling s ON s.name = lower(t.country) AND s.place = 1
+WHERE t.invoice IS NOT NULL AND t.stockcode IS NOT NULL AND t.quantity IS NOT NULL AND t.invoicedate IS NOT NULL AND t.price IS NOT NULL
+GROUP BY ALL"""
+
+RETURN_ADJUSTED_CAMPAIGN_ROAS = _BASE + """, lines AS (
+  SELECT row_number() OVER () AS line, *, COALESCE(quantity * price, 0) AS value FROM raw_transactions
+),
+bought AS (SELECT DISTINCT customer_id, stockcode, invoicedate FROM lines WHERE quantity > 0),
+matched AS (
+  SELECT r.line, p.invoicedate AS purchase FROM (SELECT * FROM lines WHERE quantity < 0) r
+  ASOF JOIN bought p ON p.customer_id = r.customer_id AND p.stockcode = r.stockcode AND r.invoicedate >= p.invoicedate
+),
+credited AS (
+  SELECT COALESCE(b.campaign_key, -1) AS campaign_key, l.quantity, l.value, m.line IS NOT NULL AS has_purchase
+  FROM lines l LEFT JOIN matched m ON m.line = l.line
+  LEFT JOIN bridge b ON b.date_day = CAST(COALESCE(m.purchase, l.invoicedate) AS DATE)
+),
+sums AS (
+  SELECT k.campaign_key,
+    COALESCE(sum(CASE WHEN quantity > 0 THEN value END), 0) AS sold,
+    COALESCE(sum(CASE WHEN quantity < 0 AND has_purchase THEN -value END), 0) AS matched,
+    COALESCE(sum(CASE WHEN quantity < 0 AND NOT has_purchase THEN -value END), 0) AS unmatched
+  FROM (SELECT DISTINCT campaign_key FROM bridge UNION ALL SELECT -1) k LEFT JOIN credited o ON o.campaign_key = k.campaign_key GROUP BY 1
+)
+SELECT s.campaign_key, sold, matched, unmatched, sold - matched - unmatched AS net_value,
+  CASE WHEN a.spend_usd <> 0 THEN 0.03 * CAST(sold - matched - unmatched AS DOUBLE) / CAST(a.spend_usd AS DOUBLE) END AS net_roas
+FROM sums s LEFT JOIN acc a ON a.campaign_key = s.campaign_key"""
+
+PRODUCTS_BOUGHT_TOGETHER = """WITH held AS (
+  SELECT DISTINCT invoice, stockcode AS code FROM raw_transactions
+  WHERE invoice IS NOT NULL AND quantity > 0 AND regexp_matches(stockcode, '^[0-9]{5}')
+),
+n AS (SELECT count(DISTINCT invoice) AS n FROM held),
+single AS (SELECT code, count(*) AS c FROM held GROUP BY code),
+pairs AS (SELECT a.code AS product_a, b.code AS product_b, count(*) AS baskets FROM held a JOIN held b ON a.invoice = b.invoice AND a.code < b.code GROUP BY ALL)
+SELECT product_a, product_b, baskets, CAST(baskets AS DOUBLE) * n / (CAST(a.c AS DOUBLE) * b.c) AS lift
+FROM pairs JOIN single a ON a.code = product_a JOIN single b ON b.code = product_b CROSS JOIN n
+WHERE baskets * 1000 >= n AND baskets * n > a.c * b.c"""
+
+ACQUISITION_CHANNEL_RETENTION = _BASE + """, bought AS (
+  SELECT customer_id, CAST(invoicedate AS DATE) AS day, year(invoicedate) * 12 + month(invoicedate) AS month, quantity * price AS value
+  FROM raw_transactions WHERE quantity > 0 AND customer_id IS NOT NULL AND invoicedate IS NOT NULL
+),
+firsts AS (
+  SELECT f.customer_id, f.month, CASE WHEN b.campaign_key IS NULL THEN 'None' ELSE a.channel END AS channel
+  FROM (SELECT customer_id, min(day) AS day, min(month) AS month FROM bought GROUP BY 1) f
+  LEFT JOIN bridge b ON b.date_day = f.day LEFT JOIN acc a ON a.campaign_key = b.campaign_key
+),
+grid AS (
+  SELECT customer_id, month, channel, CAST(unnest(range((SELECT max(month) FROM bought) - month + 1)) AS INTEGER) AS month_offset FROM firsts
+),
+activity AS (SELECT customer_id, month, sum(value) AS value FROM bought GROUP BY ALL)
+SELECT g.channel, g.month_offset, count(*) AS eligible_customers, count(a.customer_id) AS active_customers,
+  CAST(count(a.customer_id) AS DOUBLE) / count(*) AS retention, COALESCE(sum(a.value), 0) AS gross_revenue
+FROM grid g LEFT JOIN activity a ON a.customer_id = g.customer_id AND a.month = g.month + g.month_offset GROUP BY ALL"""
+
 # Query name -> statement, for every job whose result SQL can state exactly.
 BY_QUERY = {
     name.lower(): value

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adyield.operators.checks import line_fingerprint
 from adyield.plans import jobs
+from adyield.plans.model import CampaignModel
 from adyield.sources import schemas
 from adyield.sources.readers import SchemaMismatch, check_files
 from folders import data_dir
@@ -37,3 +38,12 @@ def test_a_mistyped_second_file_fails(spark, scratch_dir):
 def test_fingerprints_tell_microseconds_apart(spark):
     times = spark.sql("SELECT explode(array(timestamp_ntz'2020-01-01 00:00:00.0001', timestamp_ntz'2020-01-01 00:00:00.0002')) AS t")
     assert times.select(line_fingerprint(["t"])).distinct().count() == 2
+
+
+def test_forecast_level_continues_the_trend(spark):
+    model = CampaignModel.from_folder(spark, data_dir("sf0.001"), days=2000)
+    sold = model.fact_sales.where("line_revenue <> 0")
+    last = sold.agg(F.max("date_key")).first()[0]
+    recent = sold.where(F.col("date_key") > last - 56).agg(F.sum("line_revenue")).first()[0]
+    forecast = jobs.revenue_forecast(spark, data_dir("sf0.001")).agg(F.avg("gross_forecast")).first()[0]
+    assert forecast == pytest.approx(float(recent) / 56)
