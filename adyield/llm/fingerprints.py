@@ -101,16 +101,18 @@ def _edited(text: str, following: str) -> str:
     return text[: len(text) - cut] + following[:cut]
 
 
-def _result(doc_id, text: str, print_: str, following: str, next_print: str) -> tuple:
+def _result(doc_id, text: str, hashes: PrefixHashes, print_: str, following: str, next_print: str) -> tuple:
     edited = _edited(text, following)
-    edited_print = PrefixHashes(edited).fingerprint()
+    edited_hashes = PrefixHashes(edited)
+    edited_print = edited_hashes.fingerprint()
     digest = hashlib.sha256(edited.encode()).hexdigest()
-    return doc_id, len(text), digest, print_, edited_print, likeness(print_, edited_print), likeness(print_, next_print)
+    same = hashes.common_extension(0, edited_hashes, 0)
+    return doc_id, len(text), digest, print_, edited_print, likeness(print_, edited_print), likeness(print_, next_print), same
 
 
 RESULT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
+    "near_edited double, near_next double, n_unchanged long"
 )
 
 
@@ -126,7 +128,8 @@ def fingerprint_edits(docs: DataFrame, pieces: int) -> DataFrame:
     the start of the next document in descending ``doc_id`` order (all of it,
     if shorter); after the last document comes the first. ``near_edited`` and
     ``near_next`` compare a text's fingerprint with those of its edited text
-    and of the next document. NULL texts count as empty, NULL ids come last,
+    and of the next document; ``n_unchanged`` is how many characters from the
+    start the text shares with its edited text. NULL texts count as empty, NULL ids come last,
     rows that share an id are ordered by text, and an empty table gives no
     rows.
 
@@ -137,7 +140,7 @@ def fingerprint_edits(docs: DataFrame, pieces: int) -> DataFrame:
     spark = docs.sparkSession
     schema = f"{RESULT}, part int, head string, tail string, tail_id long"
     names = [f.name for f in T.StructType.fromDDL(schema)]
-    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string(), pa.int64()]
+    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64()]
 
     def run(batches):
         part, held, head = TaskContext.get().partitionId(), None, None
@@ -145,23 +148,25 @@ def fingerprint_edits(docs: DataFrame, pieces: int) -> DataFrame:
             for rows in byte_slices(batch, "text"):
                 out = []
                 for doc_id, text in zip(rows.column("doc_id").to_pylist(), texts_of(rows)):
-                    print_ = PrefixHashes(text).fingerprint()
+                    hashes = PrefixHashes(text)
+                    print_ = hashes.fingerprint()
                     if held is None:
                         head = text
                     else:
                         out.append((*_result(*held, text, print_), None, None, None, None))
-                    held = doc_id, text, print_
+                    held = doc_id, text, hashes, print_
                 yield _batch(out, names, kinds)
         if held is not None:
-            yield _batch([(*[None] * 7, part, head, held[1], held[0])], names, kinds)
+            yield _batch([(*[None] * 8, part, head, held[1], held[0])], names, kinds)
 
     def close(batches):
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("tail_id", "tail", "head"))
             out = []
             for doc_id, text, following in zip(*columns):
-                out.append(_result(doc_id, text, PrefixHashes(text).fingerprint(), following, PrefixHashes(following).fingerprint()))
-            yield _batch(out, names[:7], kinds[:7])
+                hashes = PrefixHashes(text)
+                out.append(_result(doc_id, text, hashes, hashes.fingerprint(), following, PrefixHashes(following).fingerprint()))
+            yield _batch(out, names[:8], kinds[:8])
 
     order = F.col("doc_id").desc_nulls_last()
     ranges = docs.select("doc_id", "text").repartitionByRange(pieces, order).sortWithinPartitions(order, F.coalesce("text", F.lit("")))
@@ -172,4 +177,4 @@ def fingerprint_edits(docs: DataFrame, pieces: int) -> DataFrame:
     heads = edges.select(F.col("part").alias("following"), "head")
     open_rows = edges.select("part", "tail", "tail_id").join(following, "part").join(heads, "following")
     closed = open_rows.select("tail_id", "tail", "head").mapInArrow(close, RESULT)
-    return done.where("part IS NULL").select(*names[:7]).unionByName(closed)
+    return done.where("part IS NULL").select(*names[:8]).unionByName(closed)

@@ -154,7 +154,7 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Exact repeats of a row share their group's mean number of copies, rounded.
     """
     key = F.xxhash64("doc_id", "source", "text")
-    copies = mix.groupBy("row_key").agg(F.round(F.avg("copies")).cast("int").alias("mix_copies")).where("mix_copies > 0")
-    taken = docs.withColumn("mix_key", key).join(copies, F.col("mix_key") == F.col("row_key"))
+    copies = mix.groupBy(F.col("row_key").alias("mix_key")).agg(F.round(F.avg("copies")).cast("int").alias("mix_copies")).where("mix_copies > 0")
+    taken = docs.withColumn("mix_key", key).join(copies, "mix_key")
     repeated = taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
     return repeated.select(*docs.columns)

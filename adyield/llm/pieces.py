@@ -121,7 +121,7 @@ class PieceEncoder:
         for (text, source), found in zip(normal, ids):
             widths = self.widths[found] if found else np.zeros(0, np.int64)
             if self.unknown in found:  # an unknown piece covers whatever the vocabulary lacks
-                pieces = self.encoder.encode(text, out_type="immutable_proto").pieces
+                pieces = self.encoder.encode(text, return_type="proto").pieces
                 widths = np.array([len(p.surface.encode()) for p in pieces], np.int64)
             bounds.append(source[np.concatenate(([0], np.cumsum(widths)))])
         return ids, bounds

@@ -47,7 +47,7 @@ PHONES = [
 
 # Kinds in order of precedence. None starts inside a word or a number.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,127}+",
     "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?[\w+/-]{8,})(?!\w)",
     "name": f"{TITLE}{PART}(?: {PART})*+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -213,7 +213,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     are, with ``n_replaced`` 0. Repeated rows change alike. An empty table
     gives no rows.
     """
-    docs = docs.drop("n_replaced")
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    docs = docs.select(*columns).withColumnsRenamed({c: f"own_{c}" for c in columns if c.startswith("found_")})
     has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     plain = docs.where(~has).withColumn("n_replaced", F.lit(0))
     found = F.regexp_extract_all("text", F.col("found_pattern"), F.lit(0))
@@ -227,4 +228,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split("text", F.col("found_pattern"), -1)
     swapped = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(_replaced(F.get("found_values", i), F.col("found_map"), key), F.lit(""))))
     changed = listed.join(maps, "found_key").withColumn("text", F.array_join(swapped, "")).withColumn("n_replaced", F.size("found_values"))
-    return changed.select(*docs.columns, "n_replaced").unionByName(plain)
+    return changed.select(*docs.columns, "n_replaced").unionByName(plain).toDF(*columns, "n_replaced")

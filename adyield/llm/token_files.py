@@ -46,7 +46,9 @@ class IdEncoder:
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Texts that hold the string of a special token go through whole.
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.size = self.tokenizer.get_vocab_size()
         # The vocabulary writes each byte of a token as one character.
         self.widths = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.size)])
@@ -71,7 +73,7 @@ class IdEncoder:
         """The ids of all texts in a row, and how many each text has."""
         marked = []
         for text in texts:
-            if CUT in text or OTHER_BLANKS.search(text):
+            if CUT in text or OTHER_BLANKS.search(text) or self.special.search(text):
                 marked.append([text])
             elif "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
                 marked.append(CUTS.findall(text))
@@ -85,8 +87,8 @@ class IdEncoder:
             cut = pa.array([c if m is None else m for c, m in zip(cut.to_pylist(), marked)], pa.large_list(pa.large_string()))
         found = cut.flatten().dictionary_encode()
         words = found.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if len(self.known) > CACHED_WORDS:  # frequent words are among those of any slice
+            self.known = {w: self.known[w] for w in words if w in self.known}
         uncut = {m[0] for m in marked if m is not None and len(m) == 1}
         self._learn([w for w in words if w not in self.known], uncut)
         packed = [self.known[w] for w in words]

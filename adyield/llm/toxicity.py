@@ -26,9 +26,9 @@ from adyield.llm.labels import MAX_TRAINING_ROWS, training_rows
 
 # What a character may stand for besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
-SPACED = re.compile(r"(?<!\S)(?:[\w@$!|+€£][ .*_-]){3,}[\w@$!|+€£](?=[^\w\s]*(?:\s|$))")
+SPACED = re.compile(r"(?<!\S)(?:[\w@$!|+€£][ .*_-]){3,}[\w@$!|+€£](?=[^\w\s]{0,20}(?:\s|$))")
 DECORATION = re.compile(r"([^\w\s])\1+")
-EDGES = re.compile(r"^[^\w@$!|+€£]+|[^\w@$]+$")
+EDGES = re.compile(r"^[^\w@$!|+€£]+|(?<![^\w@$])[^\w@$]+$")
 
 # Letters of the character model: 0 is any other character, the rest are lower-case Latin letters.
 LETTERS = np.zeros(256, np.int64)
@@ -141,19 +141,26 @@ class ToxicityModel(NamedTuple):
 
 
 class _Words(dict):
-    """Evidence of each word, worked out once per worker process."""
+    """Evidence of each word, worked out once as long as the word keeps occurring.
 
-    MOST = 1_000_000
+    A full store is set aside and a new one begun, which takes over what is
+    looked up again; what is not goes with the next change.
+    """
+
+    MOST = 100_000
 
     def __init__(self, letters: np.ndarray, evidence):
         super().__init__()
-        self.letters, self.evidence = letters, evidence
+        self.letters, self.evidence, self.older = letters, evidence, {}
 
     def __missing__(self, word: str):
         if len(self) >= self.MOST:
+            self.older = dict(self)
             self.clear()
-        plain = restore(EDGES.sub("", word), self.letters)
-        self[word] = found = self.evidence(plain)
+        found = self.older.get(word)
+        if found is None:
+            found = self.evidence(restore(EDGES.sub("", word), self.letters))
+        self[word] = found
         return found
 
 
@@ -238,9 +245,6 @@ def _fit_logistic(rows: np.ndarray, labels: np.ndarray, base: float) -> np.ndarr
     return weights
 
 
-_scorers: dict[str, tuple[ToxicityModel, _Words]] = {}
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to every document, from its whole text.
 
@@ -248,12 +252,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Repeated rows get equal scores and an empty table stays empty.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
+    stores: list[_Words] = []  # every task has a copy of its own, which goes with the task
 
     def compute(batch):
         fitted = shipped.value
-        if _scorers.get("model", (None,))[0] is not fitted:  # one store of words per process and model
-            _scorers["model"] = fitted, _Words(fitted.letters, lambda w: max((fitted.odds.get(x, fitted.base) for x in features(w)), default=fitted.base))
-        words = _scorers["model"][1]
+        if not stores:
+            stores.append(_Words(fitted.letters, lambda w: max((fitted.odds.get(x, fitted.base) for x in features(w)), default=fitted.base)))
+        words = stores[0]
         scores = []
         for text in texts_of(batch):
             top = _strongest(map(words.__getitem__, words_of(text)), fitted.base)
