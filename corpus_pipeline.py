@@ -30,14 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies stays: the one with the smallest id.
+    """One document of each group of near copies stays.
 
-    Rows that share an id count as one document, of which one row stays. Rows
-    without an id all stay.
+    A document is known by its id and text together, so different texts under
+    one id, or without an id, are different documents. Documents without
+    words have no copies but those that share their id.
     """
-    kept = group_near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    name = "_".join(["key", *docs.columns])  # longer than any column's name
+    grouped = group_near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = grouped.where("kept").select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, key).join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
