@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -36,6 +38,26 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, after which the Python worker gives freed memory back to the system.
+
+    Workers wait for further tasks, also of other kinds. What each kind leaves
+    reserved would otherwise add up to more than an executor has.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+            if trim is not None:
+                trim(0)
+
+    return whole
+
+
 def add_columns(
     df: DataFrame, added: str, compute: Callable[[pa.RecordBatch], list], column: str = "text"
 ) -> DataFrame:
@@ -58,7 +80,7 @@ def add_columns(
                 values = [v if isinstance(v, pa.Array) else pa.array(v, type=k) for v, k in zip(compute(part), kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *values], names=schema.names)
 
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(returning_memory(run), schema)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

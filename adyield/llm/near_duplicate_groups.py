@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.llm.frames import byte_slices, texts_of, written
+from adyield.llm.frames import byte_slices, returning_memory, texts_of, written
 
 BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
@@ -45,12 +45,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the base and of its inverse modulo 2**64, as far as needed."""
+    """Powers of the base and of its inverse modulo 2**64, as far as texts of usual slices need them."""
 
     up = down = np.ones(1, U)
 
     @classmethod
     def get(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls.up) > 2 * SLICE >= size:  # left from a very long text
+            cls.up = cls.down = np.ones(1, U)
         while len(cls.up) < size:
             n = len(cls.up)
             cls.up = np.concatenate((cls.up, cls.up * U(pow(BASE, n, 1 << 64))))
@@ -118,7 +120,7 @@ def fine_sketches(texts: DataFrame, width: int) -> DataFrame:
                 bits = [np.packbits(v.astype(np.uint8)).view(np.int64) for v in values]
                 yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(bits, pa.list_(pa.int64()))], names=["node", "bits"])
 
-    return texts.select("node", "text").mapInArrow(run, "node long, bits array<long>")
+    return texts.select("node", "text").mapInArrow(returning_memory(run), "node long, bits array<long>")
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -141,7 +143,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     schema = "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(run), schema)
 
 
 def roots(edges: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
     with_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     with_both = with_b.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(returning_memory(run), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.llm.frames import add_columns, byte_slices, texts_of
+from adyield.llm.frames import add_columns, byte_slices, returning_memory, texts_of
 from adyield.llm.labels import MAX_TRAINING_ROWS, training_rows
 
 # What a character may stand for besides itself.
@@ -56,7 +56,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["code", "n"])
 
-    found = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    found = docs.select("text").mapInArrow(returning_memory(run), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(N**3)
     counts[found.column("code").to_numpy()] = found.column("n").to_numpy()
     return counts.reshape(N, N, N)
@@ -196,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 
     both = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name) for label, name in enumerate(("clean", "toxic"))]
     # What no toxic document holds never rises above the base.
-    counted = sample.mapInArrow(count, "feature string, label long, n long").groupBy("feature").agg(*both).where("toxic > 0 OR feature IS NULL").toArrow()
+    counted = sample.mapInArrow(returning_memory(count), "feature string, label long, n long").groupBy("feature").agg(*both).where("toxic > 0 OR feature IS NULL").toArrow()
     names = counted.column("feature").to_pylist()
     seen = np.array([counted.column(c).to_numpy() for c in ("clean", "toxic")], float)
     clean, toxic = seen[:, names.index(None)] if None in names else (0, 0)
@@ -220,7 +220,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
                 rows.append(_strongest(each, base))
             yield pa.RecordBatch.from_arrays([pa.array(labels_here, pa.int64()), pa.array(rows, pa.list_(pa.float64()))], names=["label", "top"])
 
-    weighed = sample.mapInArrow(weigh, "label long, top array<double>").toArrow()
+    weighed = sample.mapInArrow(returning_memory(weigh), "label long, top array<double>").toArrow()
     tops = np.array(weighed.column("top").to_pylist(), float).reshape(-1, TOP)
     weights = _fit_logistic(np.hstack((np.ones((len(tops), 1)), tops - base)), weighed.column("label").to_numpy(), base)
     odds = {x: v for x, v in zip(names, odds_without(0, 0)) if x is not None and v > base}

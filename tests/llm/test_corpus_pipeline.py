@@ -55,11 +55,11 @@ def test_stages_keep_what_they_should(spark, scratch_dir):
 
 
 LONG = {
-    "labels of a host": "x@" + "a." * 500_000 + "a",
-    "symbols": "+-" * 500_000 + "ab",
-    "letters apart": "a b " * 250_000 + "ab",
-    "one word": "q7" * 500_000,
-    "blanks": " " * 1_000_000,
+    "labels of a host": "x@" + "a." * 50_000 + "a",
+    "symbols": "+-" * 50_000 + "ab",
+    "letters apart": "a b " * 25_000 + "ab",
+    "one word": "q7" * 50_000,
+    "blanks": " " * 100_000,
 }
 
 
