@@ -35,6 +35,9 @@ CPC_RANGE = (Decimal("0.50"), Decimal("2.50"))
 # Load-time cutoff of the "before" build in the late-row restatement report.
 RESTATEMENT_CUTOFF = "2013-01-01 00:00:00"
 
+# Day from which the audience report looks ahead.
+SCORING_DAY = _dt.date(2012, 10, 1)
+
 # Rows of the seven warehouse tables, in reporting order.
 WAREHOUSE_TABLES = (
     "fact_sales",

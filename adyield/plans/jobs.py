@@ -14,8 +14,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield import config
-from adyield.operators import analysis, attribution, baskets, checks, cleaning, dimensions, reports, retention, returns
-from adyield.plans import modeling, refresh, views, warehouse
+from adyield.operators import (
+    analysis, attribution, audience, baskets, checks, cleaning, country_history, dimensions, reach, reports, retention, returns,
+)
+from adyield.plans import modeling, monthly_sales, refresh, views, warehouse
 from adyield.plans.model import CampaignModel, model_for
 from adyield.sources.readers import read_inputs, read_raw_transactions, table_path
 from adyield.sources.store import TableStore
@@ -488,6 +490,35 @@ def acquisition_channel_retention(spark: SparkSession, folder: str) -> DataFrame
     return retention.acquisition_channel_retention(m.raw, m.bridge, m.accepted_campaigns)
 
 
+def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's country over time; published beside the lines with the country valid on their day."""
+    store = _store(spark, folder)
+    lines = cleaning.clean_lines(_model(spark, folder).raw).drop("reason")
+    days = store.write_and_publish("customer_days", country_history.customer_days(lines))
+    store.write_and_publish("lines_with_country", country_history.lines_with_valid_country(lines, days))
+    return store.write_and_publish("customer_country_history", country_history.country_periods(days))
+
+
+def sales_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a warehouse, store its sales fact by month and total each stored month."""
+    root = f"{_store(spark, folder).root}-monthly"
+    source, store = TableStore(spark, f"{root}/warehouse"), TableStore(spark, f"{root}/sales")
+    refresh.refresh_warehouse(source, read_inputs(spark, folder, validate=True))
+    monthly_sales.store_by_month(store, source.read("fact_sales"))
+    return monthly_sales.month_totals(monthly_sales.read_months(store))
+
+
+def customer_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many customers bought in every period of whole months, from stored daily summaries."""
+    sketches = _store(spark, folder).write_and_publish("daily_buyers", reach.daily_buyers(_model(spark, folder).raw))
+    return reach.reach_by_months(spark, sketches)
+
+
+def campaign_audience_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's chance of buying in the 90 days from the scoring day, and whether they did."""
+    return audience.audience_scores(_model(spark, folder).raw, config.SCORING_DAY)
+
+
 def warehouse_views_published(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, store its three views in the catalog and count what another session reads."""
     built = warehouse.build_warehouse(spark, folder, warehouse.default_root(spark))

@@ -530,6 +530,33 @@ SELECT g.channel, g.month_offset, count(*) AS eligible_customers, count(a.custom
   CAST(count(a.customer_id) AS DOUBLE) / count(*) AS retention, COALESCE(sum(a.value), 0) AS gross_revenue
 FROM grid g LEFT JOIN activity a ON a.customer_id = g.customer_id AND a.month = g.month + g.month_offset GROUP BY ALL"""
 
+CUSTOMER_COUNTRY_HISTORY = f"""WITH spelled AS (
+  SELECT lower(trim(country)) AS name, arg_min(trim(country), (-n, trim(country))) AS chosen
+  FROM (SELECT trim(country) AS country, count(*) AS n FROM raw_transactions WHERE country IS NOT NULL GROUP BY 1) GROUP BY 1
+),
+lines AS (
+  SELECT customer_id, invoicedate, CAST(invoicedate AS DATE) AS day, chosen AS country, quantity * price AS value
+  FROM raw_transactions LEFT JOIN spelled ON name = lower(trim(country)) WHERE customer_id IS NOT NULL
+),
+last_seen AS (
+  SELECT customer_id, day, country FROM lines WHERE day IS NOT NULL AND country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY invoicedate DESC, country) = 1
+),
+starts AS (
+  SELECT * FROM last_seen
+  QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY day)
+),
+periods AS (SELECT *, CAST(lead(day) OVER (PARTITION BY customer_id ORDER BY day) - 1 AS DATE) AS valid_to FROM starts)
+SELECT p.customer_id, p.day AS valid_from, p.valid_to, p.country AS customer_country, {_region('p.country')} AS region,
+  count(*) AS lines, COALESCE(sum(l.value), 0) AS gross_revenue
+FROM periods p JOIN lines l ON l.customer_id = p.customer_id AND l.day >= p.day AND (p.valid_to IS NULL OR l.day <= p.valid_to)
+GROUP BY ALL"""
+
+SALES_FACT_BY_MONTH = _BASE + """
+SELECT CASE WHEN date_key <> -1 THEN CAST(date_trunc('month', transaction_date) AS DATE) END AS sales_month,
+  count(*) AS fact_rows, count(DISTINCT invoice_no) AS invoices, COALESCE(sum(line_revenue), 0) AS gross_revenue
+FROM fact_sales GROUP BY 1"""
+
 # Query name -> statement, for every job whose result SQL can state exactly.
 BY_QUERY = {
     name.lower(): value
