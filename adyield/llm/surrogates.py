@@ -1,8 +1,8 @@
 """Replace personal data with surrogates of the same kind and format.
 
 E-mail addresses, phone, card and account numbers, network addresses, secrets
-and titled names are found by pattern, and so are the words of a titled name
-wherever else they stand in the same document. Each distinct value, and each distinct
+and names after a title or with a common given name are found by pattern, and
+so are the words of such a name wherever else they stand in the same document. Each distinct value, and each distinct
 word of a name, gets one surrogate from a keyed hash, so the same person or
 number reads the same in every document, and different ones stay different:
 surrogates that coincide with one another or with a value that occurs in the
@@ -20,12 +20,32 @@ from pyspark.sql import functions as F
 
 from adyield.llm.frames import written
 
-FEMALE_TITLES = "Mrs|Ms|Frau|Señora|Madame|Госпожа"
+FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Señorita|Madame|Mademoiselle|Госпожа"
 MALE_TITLES = "Mr|Herr|Señor|Monsieur|Господин"
-
-TITLE = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+OTHER_TITLES = "Dr|Doctor|Prof|Professor|Доктор|Профессор"
+
+# Common given names that are no ordinary words or places; one of them starts a name without a title.
+FEMALE_GIVEN = (
+    "Alice|Alicia|Amanda|Amy|Ana|Andrea|Angela|Anna|Anne|Barbara|Beatriz|Brigitte|Camille|Carmen|Carolyn|Catherine|Chloé|Christine|Claudia|"
+    "Cynthia|Deborah|Diane|Donna|Dorothy|Elena|Elizabeth|Emily|Emma|Eva|Françoise|Hannah|Heike|Helen|Ingrid|Isabel|Jane|Janet|Jennifer|Jessica|"
+    "Julia|Julie|Karen|Katharina|Kathleen|Laura|Lena|Linda|Lisa|Lucía|Margaret|María|Maria|Marie|Martina|Mary|Michelle|Monika|Nancy|Nathalie|"
+    "Nicole|Olivia|Pamela|Patricia|Petra|Rachel|Rebecca|Sabine|Samantha|Sandra|Sarah|Sharon|Silvia|Sophie|Stephanie|Susan|Susanne|Teresa|Ursula|"
+    "Анастасия|Анна|Дарья|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна|Юлия"
+)
+MALE_GIVEN = (
+    "Alejandro|Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christopher|Daniel|David|Edward|Eric|Fernando|François|"
+    "Gary|George|Giovanni|Hans|Hugo|Jacob|James|Javier|Jason|Jeffrey|Joachim|John|Jonathan|Joseph|Joshua|José|Juan|Jürgen|Kenneth|Kevin|Klaus|"
+    "Larry|Laurent|Luis|Manuel|Markus|Matthew|Michael|Michel|Miguel|Nicholas|Nicolas|Pablo|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Richard|"
+    "Robert|Ronald|Ryan|Scott|Stefan|Stephen|Steven|Thomas|Timothy|Tobias|Uwe|Werner|William|Wolfgang|"
+    "Александр|Алексей|Андрей|Владимир|Дмитрий|Иван|Михаил|Николай|Олег|Павел|Сергей|Юрий"
+)
+# Ordinary words that may follow a name with a capital letter.
+NO_NAMES = "The|This|That|And|Or|But|In|On|At|For|Of|To|From|With|He|She|It|They|We|You|His|Her|Is|Was|Has|Der|Die|Das|Und|Er|Sie|El|La|Los|Las|Le|Les|Et|Il|Elle|Он|Она|И|В|На"
+
+TITLE = rf"(?<!\p{{L}})(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? )++"
+GIVEN_NAME = rf"(?<!\p{{L}})(?:{FEMALE_GIVEN}|{MALE_GIVEN})(?= )"
 # A capitalised word of a name (no possessive s), one or more initials, and what may stand before a surname.
-WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’](?=\p{Lu}\p{L}|\p{L}{3}))++"
+WORD = rf"(?!(?:{NO_NAMES})(?!\p{{L}}))" + r"\p{Lu}(?:[\p{L}\p{M}]|['’](?=\p{Lu}\p{L}|\p{L}{3}))++"
 INITIALS = r"(?:\p{Lu}\.)++(?= \p{Lu})"
 PARTICLES = "(?:(?:de|del|la|las|los|da|das|do|dos|di|du|van|von|den|der|ter|bin|al) )*+"
 PART = f"{PARTICLES}(?:{INITIALS}|{WORD}(?:-{WORD})*+)"
@@ -49,7 +69,7 @@ PHONES = [
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,127}+",
     "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?[\w+/-]{8,})(?!\w)",
-    "name": f"{TITLE}{PART}(?: {PART})*+",
+    "name": f"{TITLE}{PART}(?: {PART})*+|{GIVEN_NAME}(?: {PART}){{1,3}}+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
     "phone": "|".join(PHONES),
@@ -57,7 +77,7 @@ PATTERNS = {
     "id_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
 # A look at the first character spares most places the longer tests.
-STARTS = {"secret": "[AaPpSsTt]", "name": "[MFSHГ]", "iban": "[A-Z]"} | dict.fromkeys(["address", "phone", "card", "id_number"], r"[\d+(]")
+STARTS = {"secret": "[AaPpSsTt]", "name": r"\p{Lu}", "iban": "[A-Z]"} | dict.fromkeys(["address", "phone", "card", "id_number"], r"[\d+(]")
 ANY = "|".join(f"(?={first})(?:{'|'.join(PATTERNS[k] for k in kinds)})" for first, kinds in groupby(PATTERNS, lambda k: STARTS.get(k, r"[\w.%+-]")))
 
 GIVEN = {
@@ -122,12 +142,12 @@ def _name_word(value: Column, kind: Column, digest: Column, attempt: Column) ->
 
 
 def _parts(value: Column) -> Column:
-    """What gets a surrogate of its own: each word of a titled name with its role, any other value as a whole.
+    """What gets a surrogate of its own: each word of a name with its role, any other value as a whole.
 
-    Bare repeats of names have no parts, as the titled name has them all.
+    Bare repeats of names have no parts, as the whole name has them all.
     """
     words = F.split(F.regexp_replace(value, f"^{TITLE}", ""), " ")
-    gender = F.when(value.rlike(f"^(?:{FEMALE_TITLES})[. ]"), "female").otherwise("male")
+    gender = F.when(value.rlike(rf"^(?:(?:{OTHER_TITLES})\.? )*+(?:{FEMALE_TITLES}|{FEMALE_GIVEN})(?!\p{{L}})"), "female").otherwise("male")
 
     def with_role(word: Column, i: Column) -> Column:
         role = F.when(i == F.size(words) - 1, "surname").otherwise(gender)
@@ -135,13 +155,13 @@ def _parts(value: Column) -> Column:
 
     named = F.filter(F.flatten(F.transform(words, with_role)), lambda part: part["value"].rlike(f"^{WORD}$"))
     whole = F.array(F.struct(value.alias("value"), F.lit(None).cast("string").alias("role")))
-    return F.when(value.rlike(f"^{TITLE}"), named).when(value.rlike(f"^(?:{ANY})$"), whole).otherwise(F.slice(whole, 1, 0))
+    return F.when(value.rlike(f"^(?:{PATTERNS['name']})$"), named).when(value.rlike(f"^(?:{ANY})$"), whole).otherwise(F.slice(whole, 1, 0))
 
 
 def _with_bare_names(text: Column) -> Column:
-    """The pattern of all values in a text, the words of its titled names included."""
-    titled = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
-    words = F.array_distinct(F.filter(F.flatten(F.transform(titled, _parts)), lambda part: part["role"].isNotNull())["value"])
+    """The pattern of all values in a text, the words of its names included."""
+    names = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+    words = F.array_distinct(F.filter(F.flatten(F.transform(names, _parts)), lambda part: part["role"].isNotNull())["value"])
     word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}_])"))
     bare = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}_])(?=\p{Lu})"), word, F.lit("(?:[ -]"), word, F.lit(")*+"))
     return F.when(F.size(words) > 0, bare).otherwise(ANY)
