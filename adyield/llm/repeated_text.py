@@ -33,6 +33,8 @@ SHORT = LENGTH - GRAM + 1
 # Texts around one gram that a suffix array takes at most; more of them are compared by a shuffle.
 CROWD = 2000
 PACK_SYMBOLS = 1 << 16
+# Grams are dealt out in so many buckets for each shuffle partition, which fills the partitions evenly.
+BUCKETS_A_PARTITION = 16
 LAST = (1 << 63) - 1
 
 _BASE = 0x9E3779B97F4A7C15
@@ -93,6 +95,19 @@ def _alike(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     return order[new], sets
 
 
+def _packed(pieces: Pieces, chosen: np.ndarray, block: int, buckets: int) -> pa.RecordBatch:
+    """The chosen pieces of a block as one row of lists for each bucket of grams, which take half the room of single rows."""
+    # A piece's gram has the smallest upper bits around, so only the lower ones are evenly spread.
+    bucket = (pieces.gram[chosen] & ((1 << 31) - 1)) % buckets
+    order = np.lexsort((chosen, bucket))
+    chosen, bucket = chosen[order], bucket[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    offsets = pa.array(np.append(starts, len(bucket)), pa.int32())
+    columns = {"gram": pieces.gram, "content": pieces.content, "doc": pieces.doc, "first": pieces.first.astype(np.int32)}
+    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values[chosen])) for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[starts]), "block": pa.array(np.full(len(starts), block)), **lists})
+
+
 def _load(folder: str, block: int) -> tuple[pa.Table, np.ndarray, np.ndarray, Pieces]:
     """A block's rows, its joined text, where each text ends, and the pieces."""
     with open_file(f"{folder}/{block:016x}") as f:
@@ -181,18 +196,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     folder = new_folder(docs.sparkSession, "text-blocks")
     blocks = written(_store_blocks(docs, folder), "text-block-list")
+    buckets = BUCKETS_A_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches):
         for batch in batches:
             for block in batch.column("block").to_pylist():
                 *_, pieces = _load(folder, block)
-                first, _ = _alike(pieces)
-                columns = [pieces.gram[first], pieces.content[first], pieces.doc[first], np.full(len(first), block), pieces.first[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "content", "doc", "block", "first"])
-
-    asked = blocks.repartition(F.col("block")).mapInArrow(ask, "gram long, content long, doc long, block long, first long")
-    gram, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
-    shared = asked.repartition("gram").select(
+                yield _packed(pieces, _alike(pieces)[0], block, buckets)
+
+    lists = "gram array<long>, content array<long>, doc array<long>, first array<int>"
+    asked = blocks.repartition(F.col("block")).mapInArrow(ask, f"bucket long, block long, {lists}").repartition("bucket")
+    asked = asked.select("bucket", "block", F.inline(F.arrays_zip("gram", "content", "doc", "first")))
+    # A gram is in one bucket only; naming both lets Spark keep the buckets where they are.
+    gram, equal = Window.partitionBy("bucket", "gram"), Window.partitionBy("bucket", "gram", "content")
+    shared = asked.withColumn("first", F.col("first").cast("long")).select(
         "*", F.min("doc").over(gram).alias("lowest"), F.max("doc").over(gram).alias("highest"),
         (F.min("content").over(gram) != F.max("content").over(gram)).alias("varied"),
     ).where("lowest < highest")
