@@ -309,6 +309,21 @@ def campaign_schedule_coverage(
     )
 
 
+def campaign_overlap_budget_shift(accepted: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Budget that each campaign plans for days which a bigger campaign takes.
+
+    The budget counts as spread evenly over the campaign's calendar days. A
+    schedule is ``wasteful`` when a positive budget loses at least half of them.
+    """
+    lost, planned = (F.col(c).cast("int") for c in ("lost_days", "calendar_days"))
+    budget = F.coalesce(round_div(F.col("spend_usd") * lost, planned, 2), F.lit(Decimal(0))).cast("decimal(18,2)")
+    wasteful = (F.col("spend_usd") > 0) & (lost > 0) & (2 * lost >= planned)
+    return accepted.select("campaign_key", "spend_usd").join(coverage, "campaign_key").select(
+        "campaign_key", "spend_usd", "calendar_days", "won_days", "lost_days",
+        budget.alias("lost_budget"), wasteful.alias("wasteful"),
+    )
+
+
 def health_checks(
     row_counts: DataFrame,
     perf: DataFrame,

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adyield import config
 from adyield.operators import (
-    analysis, attribution, audience, baskets, checks, cleaning, country_history, dimensions, reach, reports, retention, returns,
+    analysis, attribution, audience, baskets, checks, cleaning, country_history, dimensions, prices, reach, reports,
+    retention, returns, segments,
 )
 from adyield.plans import modeling, monthly_sales, refresh, views, warehouse
 from adyield.plans.model import CampaignModel, model_for
@@ -519,6 +520,24 @@ def campaign_audience_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return audience.audience_scores(_model(spark, folder).raw, config.SCORING_DAY)
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return segments.customer_segments(_model(spark, folder).raw)
+
+
+def campaign_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign's buyers paid, relative to the usual prices of the same products."""
+    m = _model(spark, folder)
+    return prices.campaign_price_index(m.raw, m.bridge)
+
+
+def campaign_overlap_budget_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget that each campaign loses to bigger campaigns running on the same days."""
+    m = _model(spark, folder)
+    coverage = checks.campaign_schedule_coverage(m.accepted_campaigns, m.bridge, m.start, m.days)
+    return checks.campaign_overlap_budget_shift(m.accepted_campaigns, coverage)
+
+
 def warehouse_views_published(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, store its three views in the catalog and count what another session reads."""
     built = warehouse.build_warehouse(spark, folder, warehouse.default_root(spark))

@@ -557,6 +557,41 @@ SELECT CASE WHEN date_key <> -1 THEN CAST(date_trunc('month', transaction_date)
   count(*) AS fact_rows, count(DISTINCT invoice_no) AS invoices, COALESCE(sum(line_revenue), 0) AS gross_revenue
 FROM fact_sales GROUP BY 1"""
 
+CUSTOMER_SEGMENTS = """WITH bought AS (
+  SELECT customer_id, max(CAST(invoicedate AS DATE)) AS last_day, count(DISTINCT invoice) AS invoices
+  FROM raw_transactions WHERE quantity > 0 AND customer_id IS NOT NULL AND invoicedate IS NOT NULL GROUP BY 1
+),
+net AS (SELECT customer_id, COALESCE(sum(quantity * price), 0) AS net_value FROM raw_transactions GROUP BY 1),
+measured AS (
+  SELECT customer_id, (SELECT max(last_day) FROM bought) - last_day AS recency_days, invoices, net_value
+  FROM bought JOIN net USING (customer_id)
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER (),
+  1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER (),
+  1 + 5 * (rank() OVER (ORDER BY net_value) - 1) // count(*) OVER ()
+FROM measured"""
+
+CAMPAIGN_PRICE_INDEX = _BASE + """, bought AS (
+  SELECT stockcode, quantity, quantity * price AS paid, campaign_key
+  FROM raw_transactions LEFT JOIN bridge ON date_day = CAST(invoicedate AS DATE)
+  WHERE quantity > 0 AND price > 0 AND regexp_matches(stockcode, '^[0-9]{5}')
+),
+usual AS (
+  SELECT a.campaign_key, b.stockcode, CAST(sum(b.paid) AS DOUBLE) / sum(b.quantity) AS price
+  FROM active a JOIN bought b ON b.campaign_key IS DISTINCT FROM a.campaign_key GROUP BY ALL
+)
+SELECT campaign_key, sum(quantity), sum(paid), sum(quantity * price), CAST(sum(paid) AS DOUBLE) / sum(quantity * price)
+FROM bought JOIN usual USING (campaign_key, stockcode) GROUP BY 1"""
+
+CAMPAIGN_OVERLAP_BUDGET_SHIFT = _BASE + f""", days AS (
+  SELECT a.campaign_key, a.spend_usd, count(m.date_key) AS planned, count(*) FILTER (priority_rank = 1) AS won,
+    count(*) FILTER (priority_rank > 1) AS lost
+  FROM acc a LEFT JOIN matches m USING (campaign_key) GROUP BY ALL
+)
+SELECT campaign_key, spend_usd, planned, won, lost,
+  COALESCE({_rdiv('(CAST(spend_usd * 100 AS HUGEINT) * lost)', '(planned * 100)', 100)}, 0), spend_usd > 0 AND lost > 0 AND 2 * lost >= planned
+FROM days"""
+
 # Query name -> statement, for every job whose result SQL can state exactly.
 BY_QUERY = {
     name.lower(): value
