@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from adyield import config
 from adyield.functions.arith import safe_ratio
 from adyield.functions.calendar import day_of_week_num
-from adyield.operators import reports
+from adyield.operators import attribution, metrics, reports
 from adyield.operators.attribution import bridge_date_to_campaign, campaign_date_matches
 from adyield.operators.sales import daily_gross_sales
 from adyield.plans.model import CampaignModel
+from adyield.session import checkpointed
 from adyield.sources.readers import Inputs
 
 
@@ -235,3 +236,23 @@ def analysis_report(model: CampaignModel) -> DataFrame:
               "bound": F.col("bound")}),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def schedule_performance(spark: SparkSession, raw: DataFrame, schedule: DataFrame) -> DataFrame:
+    """What another campaign schedule would have brought over the same sales lines.
+
+    ``schedule`` has the columns of the campaign list. Clicks and impressions
+    come from the stand-in rates, since a schedule that never ran has no rate
+    feed. One row per campaign that owns a day, with its owned days, totals
+    and ratios.
+    """
+    m = CampaignModel(spark, Inputs(raw, schedule, None))
+    rates = attribution.default_traffic_rates(m.bridge).join(m.bridge, ["campaign_key", "date_key"])
+    perf = attribution.fact_campaign_performance(
+        m.bridge, m.accepted_campaigns, m.daily_sales_owned, rates.withColumnRenamed("date_day", "rate_date"), m.rate
+    )
+    days = m.active_days.toDF("campaign_key", "owned_days")
+    summary = metrics.campaign_summary(perf, m.dim_campaign).join(days, "campaign_key")
+    result = checkpointed(summary.select("campaign_key", "channel", "owned_days", *summary.columns[3:-1]))
+    m.release()
+    return result

@@ -76,3 +76,11 @@ def test_analysis_set_has_every_section(spark, folder):
     channels = jobs.channel_summary(spark, folder).count()
     assert sections["channel_ranking"] == 3 * channels
     assert sections["funnel"] == 6
+
+
+def test_the_real_schedule_as_a_plan_gives_the_real_sales(spark):
+    m = CampaignModel.from_folder(spark, data_dir("sf0.001"))
+    planned = modeling.schedule_performance(spark, m.raw, m.campaigns)
+    same = ["campaign_key", "total_spend", "total_revenue", "total_conversions"]
+    assert sorted(planned.select(same).collect()) == sorted(m.campaign_summary.select(same).collect())
+    assert {r.campaign_key: r.owned_days for r in planned.collect()} == {r[0]: r[1] for r in m.active_days.collect()}
