@@ -35,7 +35,7 @@ BLOCK_IDS = 1 << 21
 # A run of blanks or line ends always begins a token, so texts can be cut there,
 CUTS = re.compile(r"[ \n]+[^ \n]*|[^ \n]+")
 # unless other white space stands next to it, which may join the run.
-OTHER_BLANKS = re.compile("[\\s\x1c-\x1f\x85](?<![ \n])")
+OTHER_BLANKS = re.compile(r"[^\S \n]")
 CUT = "\x01"
 CACHED_WORDS = 500_000
 JOINED_WORDS = 1000
@@ -86,7 +86,7 @@ class IdEncoder:
         if any(m is not None for m in marked):
             cut = pa.array([c if m is None else m for c, m in zip(cut.to_pylist(), marked)], pa.large_list(pa.large_string()))
         found = cut.flatten().dictionary_encode()
-        words = found.dictionary.to_pylist()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:  # frequent words are among those of any slice
             self.known = {w: self.known[w] for w in words if w in self.known}
         uncut = {m[0] for m in marked if m is not None and len(m) == 1}
