@@ -37,7 +37,7 @@ CUTS = re.compile(r"[ \n]+[^ \n]*|[^ \n]+")
 # unless other white space stands next to it, which may join the run.
 OTHER_BLANKS = re.compile(r"[^\S \n]")
 CUT = "\x01"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 JOINED_WORDS = 1000
 
 
