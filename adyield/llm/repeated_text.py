@@ -95,6 +95,16 @@ def _alike(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     return order[new], sets
 
 
+def _in_copies(pieces: Pieces, sets: np.ndarray, left: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The strings at ``places``, each in its piece and in all equal ones of ``left``: a document can hold a piece again."""
+    left = left[np.argsort(sets[left], kind="stable")]
+    piece = np.searchsorted(pieces.first, places, side="right") - 1
+    begin, end = (np.searchsorted(sets[left], sets[piece], side=side) for side in ("left", "right"))
+    copies = end - begin
+    number = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    return pieces.first[left[np.repeat(begin, copies) + number]] + np.repeat(places - pieces.first[piece], copies)
+
+
 def _packed(pieces: Pieces, chosen: np.ndarray, block: int, buckets: int) -> pa.RecordBatch:
     """The chosen pieces of a block as one row of lists for each bucket of grams, which take half the room of single rows."""
     # A piece's gram has the smallest upper bits around, so only the lower ones are evenly spread.
@@ -252,11 +262,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         whole = table.column("whole").to_numpy()
         places = table.column("first").to_numpy()
         gone = np.isin(pieces.first[first], places[whole])[sets] | (pieces.doc > pieces.doc[first][sets])
+        places = _in_copies(pieces, sets, np.flatnonzero(~gone), places[~whole])
         edges = np.zeros(len(text) + 1, np.int32)
         np.add.at(edges, pieces.first[gone], 1)
         np.add.at(edges, pieces.last[gone] + LENGTH, -1)
-        np.add.at(edges, places[~whole], 1)
-        np.add.at(edges, places[~whole] + LENGTH, -1)
+        np.add.at(edges, places, 1)
+        np.add.at(edges, places + LENGTH, -1)
         removed = np.cumsum(edges[:-1]) > 0
         kept, counts, spans = [], [], []
         for start, end in zip((ends - rows.column("size").to_numpy()).tolist(), ends.tolist()):

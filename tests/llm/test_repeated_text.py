@@ -79,6 +79,22 @@ def test_removal_equals_plain_search(spark, monkeypatch, crowd, block):
     assert result == plain_removal(rows)
 
 
+def test_passage_that_a_document_holds_twice(spark):
+    rng = random.Random(8)
+
+    def prose(n):
+        return "".join(rng.choice("aeionst ") for _ in range(n))
+
+    # Made-up texts: each later one repeats a passage of its own, of which an earlier one holds a part.
+    rows = []
+    for i in range(40):
+        passage = prose(90)
+        rows += [(i, prose(30) + passage[:rng.randint(50, 80)] + prose(30)), (100 + i, f"{prose(40)}{passage}{prose(40)}{passage}{prose(9)}")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], DOCS)
+    result = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.remove_repeats(docs).collect())
+    assert result == plain_removal(rows)
+
+
 def test_nothing_to_remove(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
     lone = repeated_text.remove_repeats(spark.createDataFrame([(None, "y" * 80, ""), (None, "y" * 80, "")], DOCS)).collect()
