@@ -58,11 +58,16 @@ def _footer_problems(batches):
             try:
                 filesystem, inner = pafs.FileSystem.from_uri(path)
                 with filesystem.open_input_file(inner) as handle:
-                    schema = pq.read_schema(handle)
+                    footer = pq.read_metadata(handle).schema
             except (OSError, ValueError):
                 rows.append((path, UNOPENED))
                 continue
-            found = {f.name: from_arrow_type(f.type).simpleString() for f in schema if f.name in wanted}
+            # As Spark reads them, times without a zone are timestamp_ntz, but those stored as INT96 are moments.
+            moments = {c.name for c in map(footer.column, range(len(footer))) if c.physical_type == "INT96"}
+            found = {
+                f.name: from_arrow_type(f.type, prefer_timestamp_ntz=f.name not in moments).simpleString()
+                for f in footer.to_arrow_schema() if f.name in wanted
+            }
             wrong = [f"{name} is {found.get(name, 'missing')}" for name, kind in wanted.items() if found.get(name) != kind]
             rows.append((path, "; ".join(wrong) or None))
         yield pd.DataFrame(rows, columns=["path", "problem"])

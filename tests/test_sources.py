@@ -17,6 +17,15 @@ def test_given_tables_pass_validation(spark):
     assert raw.schema == schemas.RAW_TRANSACTIONS
 
 
+def test_table_of_several_files_passes_validation(spark, scratch_dir):
+    for name, declared in schemas.INPUT_SCHEMAS.items():
+        table = spark.read.parquet(table_path(data_dir("odd"), name))
+        folder = os.path.join(scratch_dir, name)
+        table.repartition(3).write.parquet(folder)
+        read = read_validated(spark, folder, declared, name)
+        assert len(read.inputFiles()) == 3 and read.count() == table.count()
+
+
 def test_mistyped_column_fails(spark, scratch_dir):
     raw = spark.read.parquet(table_path(data_dir("sf0.001"), "raw_transactions"))
     # A copy with price stored as a double, made up for the test.
