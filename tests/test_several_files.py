@@ -14,6 +14,7 @@ from folders import data_dir
 
 JOBS = [
     "health_checks",
+    "raw_transactions_load",
 ]
 
 
