@@ -15,6 +15,7 @@ from folders import data_dir
 JOBS = [
     "health_checks",
     "raw_transactions_load",
+    "sales_fact_by_month",
 ]
 
 
