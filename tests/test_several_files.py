@@ -16,6 +16,7 @@ JOBS = [
     "health_checks",
     "raw_transactions_load",
     "sales_fact_by_month",
+    "warehouse_build_restart",
 ]
 
 
