@@ -18,6 +18,7 @@ JOBS = [
     "sales_fact_by_month",
     "warehouse_build_restart",
     "warehouse_full_build",
+    "warehouse_views_published",
 ]
 
 
