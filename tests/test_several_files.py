@@ -19,6 +19,7 @@ JOBS = [
     "warehouse_build_restart",
     "warehouse_full_build",
     "warehouse_views_published",
+    "warehouse_incremental_refresh",
 ]
 
 
