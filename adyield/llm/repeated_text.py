@@ -13,6 +13,7 @@ the text around shared grams are shuffled.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ from adyield.llm.suffix_arrays import suffix_array
 
 LENGTH = 50
 GRAM = 24
+# Every string has at least so many bytes on one side of its gram.
+SIDE = (LENGTH - GRAM + 1) // 2
 BLOCK_BYTES = 2 << 20
 STEP = 1 << 20
 # A string with its gram as one symbol.
@@ -172,11 +175,22 @@ def _repeats_in_pack(around: list[tuple[int, bytes, int]], docs: np.ndarray, cou
     return owner[repeated], number[repeated]
 
 
+def _sides(row: dict) -> list[tuple]:
+    """The bytes next to the gram on each side that has enough of them."""
+    text, left = row["around"], row["left"]
+    return [(row["gram"], side, part) for side, part in enumerate((text[max(0, left - SIDE) : left], text[left : left + SIDE])) if len(part) == SIDE]
+
+
 def _repeats(batches):
     """Strings that repeat within the texts around each gram; rows come in order of the gram."""
     waiting: list[dict] = []
 
     def judge(rows: list[dict]):
+        # Texts that share neither side with another one have no string in common with it.
+        seen = Counter(side for row in rows for side in _sides(row))
+        rows = [row for row in rows if any(seen[side] > 1 for side in _sides(row))]
+        if not rows:
+            return pa.RecordBatch.from_pydict({"block": pa.array([], pa.int64()), "first": pa.array([], pa.int64())})
         grams = {g: i for i, g in enumerate(dict.fromkeys(r["gram"] for r in rows))}
         counts = np.array([r["strings"] for r in rows])
         owner, number = _repeats_in_pack([(grams[r["gram"]], r["around"], r["left"]) for r in rows], np.array([r["doc"] for r in rows]), counts)
@@ -206,7 +220,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     folder = new_folder(docs.sparkSession, "text-blocks")
     blocks = written(_store_blocks(docs, folder), "text-block-list")
-    buckets = BUCKETS_A_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_A_PARTITION * partitions
+    # Rows that name blocks are few bytes but much work; a fixed number keeps Spark from joining them in one task.
+    blocks = blocks.repartition(partitions, "block")
 
     def ask(batches):
         for batch in batches:
@@ -215,7 +232,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield _packed(pieces, _alike(pieces)[0], block, buckets)
 
     lists = "gram array<long>, content array<long>, doc array<long>, first array<int>"
-    asked = blocks.repartition(F.col("block")).mapInArrow(ask, f"bucket long, block long, {lists}").repartition("bucket")
+    asked = blocks.mapInArrow(ask, f"bucket long, block long, {lists}").repartition("bucket")
     asked = asked.select("bucket", "block", F.inline(F.arrays_zip("gram", "content", "doc", "first")))
     # A gram is in one bucket only; naming both lets Spark keep the buckets where they are.
     gram, equal = Window.partitionBy("bucket", "gram"), Window.partitionBy("bucket", "gram", "content")
@@ -242,7 +259,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             "crowded": [crowded[a] for a in first],
         })
 
-    around = written(shared.where("new").groupBy("block").applyInArrow(
+    around = written(shared.where("new").repartition(partitions, "block").groupBy("block").applyInArrow(
         surround, "gram long, doc long, block long, first long, strings long, left long, around binary, crowded boolean"
     ), "texts-around-grams")
     found = around.where("NOT crowded").repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeats, "block long, first long")
@@ -277,6 +294,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             spans.append(int((mask[1:] & ~mask[:-1]).sum() + mask[:1].sum()))
         return pa.table({"doc_id": rows.column("doc_id"), "n_bytes": rows.column("size"), "n_removed": pa.array(counts, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(replies.repartition(partitions, "block").groupBy("block")).applyInArrow(
         apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
