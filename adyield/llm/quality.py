@@ -2,8 +2,10 @@
 
 A document's strength is a weighted sum of measures of its text. The weights
 are learned from preference pairs (a good document beats a bad one) with the
-logistic loss on the difference of the two documents' measures. The threshold
-is the quantile of the sample's strengths that matches its share of bad ones.
+logistic loss on the difference of the two documents' measures. Groups of
+documents are fitted apart and their weights averaged, so that all labelled
+documents count. The threshold is the quantile of all their strengths that
+matches the share of bad ones.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adyield.llm.frames import add_columns, texts_of
-from adyield.llm.labels import MAX_TRAINING_ROWS, training_rows
+from adyield.llm.frames import add_columns, texts_of, written
+from adyield.llm.labels import labelled_rows
 
 PAIRS = 200_000
+GROUP_ROWS = 20_000  # documents fitted together
 PENALTY = 1e-3
 CUT_SCORE = 0.3  # the score of a document right at the threshold
 
@@ -60,40 +64,58 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(measures(texts) @ self.weights - self.threshold + shift, -30, 30)))
 
 
-def fit_pairs(rows: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit the weights on random (good, bad) pairs; with one kind only every document gets the same verdict."""
+def fit_pairs(rows: np.ndarray, good: np.ndarray, seed: int = 7) -> np.ndarray | None:
+    """Fit the weights on (good, bad) pairs in which every row takes part; None with one kind only."""
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
-        return QualityModel(np.zeros(MEASURES), 5.0 if len(worse) else -5.0)
+        return None
     random = np.random.default_rng(seed)
-    centre, spread = rows.mean(0), rows.std(0) + 1e-6
-    scaled = (rows - centre) / spread
-    differences = scaled[random.choice(better, PAIRS)] - scaled[random.choice(worse, PAIRS)]
+    pairs = max(PAIRS, len(rows))
+    spread = rows.std(0) + 1e-6
+    scaled = (rows - rows.mean(0)) / spread
+    differences = scaled[random.permutation(np.resize(better, pairs))] - scaled[random.permutation(np.resize(worse, pairs))]
     weights = np.zeros(MEASURES)
     for _ in range(25):  # Newton steps on the penalised loss
         lose = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        slope = PENALTY * weights - differences.T @ lose / PAIRS
-        curve = (differences * (lose * (1 - lose))[:, None]).T @ differences / PAIRS + PENALTY * np.eye(MEASURES)
+        slope = PENALTY * weights - differences.T @ lose / pairs
+        curve = (differences * (lose * (1 - lose))[:, None]).T @ differences / pairs + PENALTY * np.eye(MEASURES)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
-    weights = weights / spread
-    return QualityModel(weights, float(np.quantile(rows @ weights, len(worse) / len(rows))))
+    return weights / spread
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
-    """Learn from about ``max_rows`` documents labelled in ``labels.quality``, outside the hold-out fold."""
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all documents labelled in ``labels.quality`` outside the hold-out fold.
+
+    With one kind of label only, every document gets the same verdict.
+    """
 
     def run(batches):
         for batch in batches:
             found = measures(texts_of(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(found))], names=["label", "found"])
-
-    sample = training_rows(docs, labels, "quality", max_rows).mapInArrow(run, "label int, found array<double>").toArrow()
-    rows = np.array(sample.column("found").to_pylist(), float).reshape(-1, MEASURES)
-    order = np.lexsort(rows.T)  # the same order in every run
-    return fit_pairs(rows[order], (sample.column("label").to_numpy() == 1)[order])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(list(found))], names=["doc_id", "label", "found"])
+
+    rows = written(labelled_rows(docs, labels, "quality").mapInArrow(run, "doc_id long, label int, found array<double>"), "quality-measures")
+    n, bad = rows.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+
+    def fit(table):
+        found = table.column("found").combine_chunks().flatten().to_numpy().reshape(-1, MEASURES)
+        order = np.lexsort(found.T)  # the same order in every run
+        weights = fit_pairs(found[order], (table.column("label").to_numpy() == 1)[order])
+        return pa.table({"weights": pa.array([] if weights is None else [weights], pa.list_(pa.float64()))})
+
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(-(-n // GROUP_ROWS) or 1)).alias("part")
+    fitted = rows.select(group, "label", "found").groupBy("part").applyInArrow(fit, "weights array<double>")
+    means = fitted.select(F.posexplode("weights")).groupBy("pos").agg(F.avg(F.round("col", 9)).alias("mean")).orderBy("pos").collect()
+    if not means:
+        return QualityModel(np.zeros(MEASURES), 5.0 if bad else -5.0)
+    weights = np.array([r["mean"] for r in means])
+    products = F.zip_with("found", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w)
+    strength = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    # Rounding bounds the number of different strengths, which are counted.
+    return QualityModel(weights, rows.agg(F.percentile(F.round(strength, 4), bad / n)).first()[0])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

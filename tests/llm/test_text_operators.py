@@ -154,6 +154,21 @@ def test_vector_search_matches_brute_force(spark):
     assert vector_search.top_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_with_many_blocks(spark, monkeypatch):
+    for name, size in (("BLOCK_ROWS", 90), ("BLOCK_QUERIES", 7), ("PACKS_A_TASK", 2)):
+        monkeypatch.setattr(vector_search, name, size)
+    whole = np.random.default_rng(3).integers(-300, 300, (400, 6))
+    table = spark.createDataFrame([(i, (v / 256).tolist()) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    want = set()
+    for i in range(0, 400, 10):
+        best = sorted((-int(whole[i] @ whole[j]), j) for j in range(400) if j != i)[:5]
+        want |= {(i, k, j, -s) for k, (s, j) in enumerate(best, 1)}
+    found = vector_search.top_neighbours(table, F.col("vec_id") % 10 == 0)
+    assert {tuple(r) for r in found.collect()} == want
+    # Blocks of rows stay where they are: what is sent to a task grows with the queries only.
+    assert "row_values" not in found._jdf.queryExecution().toString()
+
+
 def test_fingerprints(docs, no_docs):
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is None, -(r.doc_id or 0), r.text or ""))
     texts = [r.text or "" for r in rows]
@@ -230,6 +245,15 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert toxicity.score_toxicity(table, unlabelled).count() == 7
 
 
+def test_quality_from_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUP_ROWS", 60)
+    docs = spark.createDataFrame([(i, "good plain words " * (i % 7 + 2) if i % 3 else "#### 11 || " * (i % 5 + 2)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(400)], "doc_id long, quality int")
+    model = quality.fit_quality(docs, labels)
+    scored = quality.score_quality(docs, model).collect()
+    assert all((r.quality_score >= quality.CUT_SCORE) == (r.doc_id % 3 > 0) for r in scored)
+
+
 def test_quality_ranks_held_out_documents(spark):
     rows = [(i, words(i, 50) if i % 3 else "### $$$ " * 30 + words(i, 5), "a", None) for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None, None, None), (901, "", None, None)], DOCS)
