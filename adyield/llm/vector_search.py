@@ -9,16 +9,20 @@ boundary are their ids compared.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adyield.llm.frames import written
+from adyield.llm.frames import create_file, new_folder, open_file, written
 
 BLOCK_ROWS = 1 << 16
 BLOCK_QUERIES = 256
+# Packs of queries that one task takes to a block of rows.
+PACKS_A_TASK = 4
 
 
 class SlicedBlock:
@@ -40,11 +44,11 @@ class SlicedBlock:
         padded[: len(bits)] = bits
         return np.packbits(padded, bitorder="little").view(np.uint64)
 
-    def scores(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
+    def scores(self, query: list[int]) -> tuple[list[np.ndarray], int]:
         """Inner products as slices, least significant first, and a constant to add to them."""
         columns: list[list[np.ndarray]] = []
         constant = 0
-        for factor, slices, low in zip(query.tolist(), self.slices, self.low.tolist()):
+        for factor, slices, low in zip(query, self.slices, self.low.tolist()):
             constant += factor * low
             if factor < 0:  # -f * x = f * (top - x) - f * top, and top - x is x with every digit turned
                 slices, constant = [~s for s in slices], constant + factor * self.top
@@ -72,7 +76,7 @@ class SlicedBlock:
             place += 1
         return out, constant
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: list[int], own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows other than ``own``; ties go to smaller ids."""
         slices, constant = self.scores(query)
         open_rows = self.every
@@ -106,18 +110,38 @@ class SlicedBlock:
         return held[at] * 64 + digit
 
 
-def _packed(rows: DataFrame, blocks: int, name: str) -> DataFrame:
-    """Rows dealt into about ``blocks`` blocks, each one row of packed ids and values."""
+def _matrix(batches) -> np.ndarray | None:
+    """All rows of the batches as whole numbers, each row's id before its values."""
+    tables = [b for b in batches if b.num_rows]
+    if not tables:
+        return None
+    parts = [np.column_stack((b.column("vec_id").to_numpy(), b.column("values").flatten().to_numpy().reshape(b.num_rows, -1))) for b in tables]
+    return np.concatenate(parts).astype("<i8", copy=False)
+
+
+def _store_blocks(rows: DataFrame, blocks: int, folder: str) -> DataFrame:
+    """Write the rows into about ``blocks`` files; returns the files' names."""
+
+    def store(batches):
+        matrix = _matrix(batches)
+        if matrix is not None:
+            name = uuid.uuid4().hex  # a repeated task writes a new file
+            with create_file(f"{folder}/{name}") as f:
+                f.write(matrix.tobytes())
+            yield pa.RecordBatch.from_pydict({"block": [name]})
+
+    return rows.repartition(blocks).mapInArrow(store, "block string")
+
+
+def _packs(asked: DataFrame, packs: int) -> DataFrame:
+    """Queries dealt into about ``packs`` packs, each one row with the number of columns."""
 
     def pack(batches):
-        tables = [b for b in batches if b.num_rows]
-        if tables:
-            ids = np.concatenate([b.column("vec_id").to_numpy() for b in tables]).astype("<i8")
-            values = np.concatenate([b.column("values").flatten().to_numpy() for b in tables]).astype("<i8")
-            yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "packed": [values.tobytes()]})
+        matrix = _matrix(batches)
+        if matrix is not None:
+            yield pa.RecordBatch.from_pydict({"queries": [matrix.tobytes()], "width": [matrix.shape[1]]})
 
-    dealt = rows.repartition(blocks)
-    return dealt.mapInArrow(pack, "ids binary, packed binary").select(F.col("ids").alias(f"{name}_ids"), F.col("packed").alias(f"{name}_values"))
+    return asked.repartition(packs).mapInArrow(pack, "queries binary, width long").withColumn("pack", F.spark_partition_id())
 
 
 def top_neighbours(vectors: DataFrame, queries, k: int = 5, scale: int = 256) -> DataFrame:
@@ -130,8 +154,9 @@ def top_neighbours(vectors: DataFrame, queries, k: int = 5, scale: int = 256) ->
     non-finite components, and rows without an id, take no part; repeated rows
     each count. All vectors must have one length. An empty table gives no rows.
 
-    Blocks of queries meet blocks of rows: each block keeps ``k`` rows a query,
-    and these are ranked per query.
+    Packs of queries travel to the blocks of rows, which stay in files of the
+    shared folder: each block keeps ``k`` rows a query, and these are ranked
+    per query.
     """
     fine = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -141,27 +166,30 @@ def top_neighbours(vectors: DataFrame, queries, k: int = 5, scale: int = 256) ->
     asked = vectors.where(fine & queries).select("vec_id", whole.alias("values"))
     counts = vectors.where(fine).agg(F.count("*").alias("rows"), F.count_if(queries).alias("asked")).first()
     n_blocks, n_asked = -(-counts.rows // BLOCK_ROWS) or 1, -(-counts.asked // BLOCK_QUERIES) or 1
-    index = written(_packed(rows, n_blocks, "row").withColumn("block", F.spark_partition_id()), "bit-sliced-rows")
-    wanted = written(_packed(asked, n_asked, "query"), "packed-queries")
-    wanted = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    folder = new_folder(vectors.sparkSession, "vector-blocks")
+    blocks = written(_store_blocks(rows, n_blocks, folder), "vector-block-list")
+    packs = written(_packs(asked, n_asked), "packed-queries")
 
     def search(batches):
-        ready: tuple[bytes, SlicedBlock] | None = None
+        name, block = None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                if ready is None or ready[0] != row["row_ids"]:
-                    ids = np.frombuffer(row["row_ids"], "<i8")
-                    ready = row["row_ids"], SlicedBlock(ids, np.frombuffer(row["row_values"], "<i8").reshape(len(ids), -1))
-                asked_ids = np.frombuffer(row["query_ids"], "<i8")
+            for row in range(batch.num_rows):
+                wanted, packed, width = (batch.column(c)[row].as_py() for c in ("block", "queries", "width"))
+                if wanted != name:
+                    with open_file(f"{folder}/{wanted}") as f:
+                        matrix = np.frombuffer(f.read(), "<i8").reshape(-1, width)
+                    name, block = wanted, SlicedBlock(matrix[:, 0], matrix[:, 1:])
                 out = []
-                for own, query in zip(asked_ids.tolist(), np.frombuffer(row["query_values"], "<i8").reshape(len(asked_ids), -1)):
-                    found, score = ready[1].search(query, own, k)
+                for own, *query in np.frombuffer(packed, "<i8").reshape(-1, width).tolist():
+                    found, score = block.search(query, own, k)
                     out.append((np.full(len(found), own), found, score))
                 columns = [np.concatenate(c) for c in zip(*out)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    pairs = wanted.join(index, "block").repartition(max(1, n_blocks * n_asked))
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    share = F.floor(F.col("pack") / PACKS_A_TASK).alias("share")
+    tasks = n_blocks * -(-n_asked // PACKS_A_TASK)
+    pairs = packs.select("*", share).crossJoin(F.broadcast(blocks)).repartition(tasks, "block", "share").sortWithinPartitions("block")
+    found = pairs.select("block", "queries", "width").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
