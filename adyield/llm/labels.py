@@ -18,13 +18,12 @@ def _known(labels: DataFrame, label: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
-def labelled_rows(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (0 or 1) of all labelled documents outside the hold-out fold.
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of all labelled documents outside the hold-out fold.
 
     NULL labels are left out; a document with several labels takes the highest.
     """
-    known = _known(labels, label).select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
-    return docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
+    return _known(labels, label).select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.llm.frames import add_columns, texts_of, written
-from adyield.llm.labels import labelled_rows
+from adyield.llm.frames import add_columns, byte_slices, texts_of, written
+from adyield.llm.labels import held_out, known_labels
 
 PAIRS = 200_000
 GROUP_ROWS = 20_000  # documents fitted together
@@ -86,18 +86,29 @@ def fit_pairs(rows: np.ndarray, good: np.ndarray, seed: int = 7) -> np.ndarray |
     return weights / spread
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from all documents labelled in ``labels.quality`` outside the hold-out fold.
+def labelled_measures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``found`` (the measures) and ``label`` of all documents labelled outside the hold-out fold.
 
-    With one kind of label only, every document gets the same verdict.
+    Texts are measured where they lie; only ids and measures are shuffled to
+    the labels. Labels grow with the documents, so they are never broadcast.
     """
 
     def run(batches):
         for batch in batches:
-            found = measures(texts_of(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(list(found))], names=["doc_id", "label", "found"])
+            for part in byte_slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(list(measures(texts_of(part))), pa.list_(pa.float64()))], names=["doc_id", "found"])
+
+    learnable = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull() & ~held_out())
+    measured = learnable.mapInArrow(run, "doc_id long, found array<double>")
+    return measured.join(known_labels(labels, "quality").hint("merge"), "doc_id")
+
 
-    rows = written(labelled_rows(docs, labels, "quality").mapInArrow(run, "doc_id long, label int, found array<double>"), "quality-measures")
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all documents labelled in ``labels.quality`` outside the hold-out fold.
+
+    With one kind of label only, every document gets the same verdict.
+    """
+    rows = written(labelled_measures(docs, labels), "quality-measures")
     n, bad = rows.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
 
     def fit(table):

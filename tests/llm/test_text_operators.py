@@ -254,6 +254,15 @@ def test_quality_from_several_groups(spark, monkeypatch):
     assert all((r.quality_score >= quality.CUT_SCORE) == (r.doc_id % 3 > 0) for r in scored)
 
 
+def test_quality_shuffles_measures_instead_of_texts(spark):
+    docs = spark.createDataFrame([(i, "some plain words") for i in range(20)] + [(None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    rows = quality.labelled_measures(docs, labels)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("MapInArrow")
+    assert 0 < rows.count() < 20 and all(len(r.found) == quality.MEASURES for r in rows.collect())
+
+
 def test_quality_ranks_held_out_documents(spark):
     rows = [(i, words(i, 50) if i % 3 else "### $$$ " * 30 + words(i, 5), "a", None) for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None, None, None), (901, "", None, None)], DOCS)
