@@ -27,6 +27,8 @@ from adyield.llm.labels import MAX_TRAINING_ROWS, training_rows
 # What a character may stand for besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
 SPACED = re.compile(r"(?<!\S)(?:[\w@$!|+€£][ .*_-]){3,}[\w@$!|+€£](?=[^\w\s]{0,20}(?:\s|$))")
+DOUBLED = re.compile(r"(.)\1")
+STRETCHED = re.compile(r"(.)\1\1")
 DECORATION = re.compile(r"([^\w\s])\1+")
 EDGES = re.compile(r"^[^\w@$!|+€£]+|(?<![^\w@$])[^\w@$]+$")
 
@@ -79,14 +81,35 @@ def _readings(character: str, length: int) -> list[tuple[str, float]]:
     return [*letters, ("", -5.0 if letters else -1.0)]
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def _with_likely_doubles(word: str, model: list) -> str:
+    """A word of letters, each at most doubled, where every double letter is kept or read as single.
+
+    Each choice changes the letter triples around its own double letter only,
+    so the best choices one by one are the likeliest path of the whole word.
+    """
+    codes = [0, *_codes(word).tolist(), 0]
+    kept, done = [], 0
+    for double in DOUBLED.finditer(word):
+        at = double.start()
+        before, letter, after = codes[at], codes[at + 1], codes[at + 3]
+        if model[before][letter][after] - 4.0 > model[before][letter][letter] + model[letter][letter][after]:
+            kept.append(word[done : at + 1])
+            done = at + 2
+    return "".join(kept) + word[done:]
+
+
+def restore(word: str, model: list) -> str:
     """The likeliest plain spelling of a lower-case word; letters only, none doubled, stay as they are.
 
-    In a run of characters set apart by blanks, each gap is a word break or nothing.
+    In a run of characters set apart by blanks, each gap is a word break or
+    nothing. ``model`` is the character model as nested lists.
     """
     spaced = " " in word
-    if not spaced and word.isalpha() and not any(a == b for a, b in zip(word, word[1:])):
-        return word
+    if not spaced and word.isalpha():
+        if not DOUBLED.search(word):
+            return word
+        if not STRETCHED.search(word):
+            return _with_likely_doubles(word, model)
     if not any(c.isalpha() for c in word):
         return ""
     paths = {(0, 0): (0.0, None)}  # score and the letters so far, last ones first
@@ -103,12 +126,12 @@ def restore(word: str, model: np.ndarray) -> str:
             for (a, b), (score, text) in paths.items():
                 score += cost
                 for c in codes:
-                    score += model[a, b, c]
+                    score += model[a][b][c]
                     a, b = b, c
                 if (a, b) not in reached or score > reached[a, b][0]:
                     reached[a, b] = score, (text, letters)
         paths = reached
-    text = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
+    text = max(((score + model[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
     found = []
     while text:
         text, letters = text
@@ -151,7 +174,7 @@ class _Words(dict):
 
     def __init__(self, letters: np.ndarray, evidence):
         super().__init__()
-        self.letters, self.evidence, self.older = letters, evidence, {}
+        self.letters, self.evidence, self.older = letters.tolist(), evidence, {}
 
     def __missing__(self, word: str):
         if len(self) >= self.MOST:

@@ -359,3 +359,18 @@ def test_names_without_a_listed_title_and_ordinary_capitals(spark):
     assert re.fullmatch(r"Mr (\w+) The Company said The Company is fine\. \1 agreed\.", got[2].text) and "Smith" not in got[2].text
     assert got[3].text == texts[3] and got[3].n_replaced == 0
     assert "Lopez" not in got[4].text
+
+
+def test_doubled_letters_are_read_as_on_the_likeliest_path():
+    letters = toxicity.letter_model(np.random.default_rng(3).integers(0, 90, (toxicity.N,) * 3))
+
+    def cost(word, kept):
+        codes = [0, 0, *toxicity._codes(word).tolist(), 0]
+        return sum(letters[a, b, c] for a, b, c in zip(codes, codes[1:], codes[2:])) - 4.0 * (len(kept) - len(word))
+
+    for word in ("aabb", "letter", "bookkeeper", "oops", "ballroom", "access"):
+        readings = {""}
+        for _, run in itertools.groupby(word):
+            run = "".join(run)
+            readings = {r + x for r in readings for x in {run, run[0]}}
+        assert toxicity.restore(word, letters.tolist()) == max(readings, key=lambda r: cost(r, word))
