@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from adyield.session import shared_dir
 
 SLICE_BYTES = 4 << 20
+COLUMN_SLICE_BYTES = 1 << 20  # what is computed from a slice can take 30 times its room
 
 
 def byte_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def add_columns(
 ) -> DataFrame:
     """Append the columns of the DDL string ``added``, computed from small row batches.
 
-    ``compute`` gets a batch holding a few MB of ``column`` and returns one
+    ``compute`` gets a batch holding about a MB of ``column`` and returns one
     list or array per added column. Columns of ``df`` that carry an added
     name are replaced; all others pass through.
     """
@@ -76,7 +77,7 @@ def add_columns(
 
         kinds = [to_arrow_type(f.dataType) for f in new.fields]
         for batch in batches:
-            for part in byte_slices(batch, column):
+            for part in byte_slices(batch, column, COLUMN_SLICE_BYTES):
                 values = [v if isinstance(v, pa.Array) else pa.array(v, type=k) for v, k in zip(compute(part), kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *values], names=schema.names)
 

@@ -17,7 +17,7 @@ import sentencepiece as spm
 from tokenizers import Tokenizer
 
 from adyield.llm import fingerprints, mixing, near_duplicate_groups, pieces, quality, surrogates, token_files, toxicity, vector_search, warc
-from adyield.llm.frames import read_bytes
+from adyield.llm.frames import add_columns, read_bytes
 from adyield.llm.id_coder import decode_ids, encode_ids
 from pyspark.sql import functions as F
 
@@ -374,3 +374,9 @@ def test_doubled_letters_are_read_as_on_the_likeliest_path():
             run = "".join(run)
             readings = {r + x for r in readings for x in {run, run[0]}}
         assert toxicity.restore(word, letters.tolist()) == max(readings, key=lambda r: cost(r, word))
+
+
+def test_columns_are_computed_from_slices_of_a_megabyte(spark):
+    docs = spark.createDataFrame([(i, "x" * 400_000) for i in range(12)], "doc_id long, text string").coalesce(1)
+    sized = add_columns(docs, "held long", lambda rows: [[sum(map(len, rows.column("text").to_pylist()))] * rows.num_rows])
+    assert [r.held for r in sized.select("held").collect()] == [800_000] * 12
