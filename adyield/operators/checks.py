@@ -187,10 +187,21 @@ def raw_quality_profile(
     return totals.select(F.inline(F.array(*entries))).select("metric", F.col("value").cast("bigint"))
 
 
+# Different lines that one task holds in memory to find repeats.
+LINES_A_TASK = 500_000
+
+
 def duplicate_lines_report(raw: DataFrame) -> DataFrame:
-    """Lines equal in all eight source columns that occur more than once."""
+    """Lines equal in all eight source columns that occur more than once.
+
+    Few lines repeat, so summing them where they are read saves nothing and
+    needs memory for all lines of a file. They are dealt out by their content
+    first, to as many tasks as keep each one's share small.
+    """
+    tasks = -(-raw.count() // LINES_A_TASK) or 1
     return (
-        raw.groupBy(*RAW_SOURCE_COLUMNS)
+        raw.repartition(tasks, *RAW_SOURCE_COLUMNS)
+        .groupBy(*RAW_SOURCE_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("loaded_at").alias("first_loaded_at"),
