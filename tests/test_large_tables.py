@@ -5,7 +5,7 @@ from __future__ import annotations
 from folders import data_dir
 from pyspark.sql import functions as F
 
-from adyield.operators import checks
+from adyield.operators import baskets, checks
 from adyield.plans.model import CampaignModel
 
 
@@ -20,3 +20,9 @@ def test_repeats_are_not_summed_where_lines_are_read(spark, monkeypatch):
     plan = _plan(report)
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
     assert report.agg(F.sum("copies")).first()[0] == 2 * raw.count()
+
+
+def test_product_pairs_are_counted_by_number(spark):
+    pairs = baskets.products_bought_together(CampaignModel.from_folder(spark, data_dir("sf0.001")).raw)
+    assert "hashpartitioning(a#" in _plan(pairs)
+    assert pairs.where("product_a >= product_b").isEmpty()
