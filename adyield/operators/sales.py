@@ -62,6 +62,15 @@ def sized_broadcast(dim: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(dim) if rows is not None and rows <= DIMENSION_BROADCAST_ROWS else dim
 
 
+def _looked_up(lines: DataFrame, dimension: DataFrame, col: str, rows: int | None) -> DataFrame:
+    """Lines with the dimension's other columns, matched on ``col``; lines without a match stay."""
+    known = dimension.where(F.col(col).isNotNull())
+    if rows is not None and rows <= DIMENSION_BROADCAST_ROWS:
+        return lines.join(F.broadcast(known), col, "left")  # no shuffle, so NULLs need no spreading
+    known = known.withColumn("_key", _dimension_key(col)).drop(col)
+    return lines.withColumn("_key", _lookup_key(col)).join(known, "_key", "left").drop("_key")
+
+
 def fact_sales(
     staged: DataFrame,
     customers: DataFrame,
@@ -81,18 +90,10 @@ def fact_sales(
     and adaptive execution splits skewed partitions (a wholesale account)
     across tasks. NULL lookup keys are spread over many partitions.
     """
-    customer_keys = customers.where(F.col("customer_id").isNotNull()).select(
-        _dimension_key("customer_id").alias("_ck"), "customer_key"
-    )
-    product_keys = products.where(F.col("stock_code").isNotNull()).select(
-        _dimension_key("stock_code").alias("_pk"), "product_key"
-    )
-    lines = staged.withColumn("date_key", calendar_key("transaction_date", start, days)).select(
-        "*", _lookup_key("customer_id").alias("_ck"), _lookup_key("stock_code").alias("_pk")
-    )
+    lines = staged.withColumn("date_key", calendar_key("transaction_date", start, days))
+    lines = _looked_up(lines, products.select("stock_code", "product_key"), "stock_code", product_rows)
     return (
-        lines.join(sized_broadcast(product_keys, product_rows), "_pk", "left")
-        .join(sized_broadcast(customer_keys, customer_rows), "_ck", "left")
+        _looked_up(lines, customers.select("customer_id", "customer_key"), "customer_id", customer_rows)
         .select(
             "date_key",
             F.coalesce("customer_key", F.lit(config.UNKNOWN_KEY)).cast("bigint").alias("customer_key"),

@@ -26,3 +26,8 @@ def test_product_pairs_are_counted_by_number(spark):
     pairs = baskets.products_bought_together(CampaignModel.from_folder(spark, data_dir("sf0.001")).raw)
     assert "hashpartitioning(a#" in _plan(pairs)
     assert pairs.where("product_a >= product_b").isEmpty()
+
+
+def test_small_dimensions_are_looked_up_by_their_own_keys(spark):
+    plan = _plan(CampaignModel.from_folder(spark, data_dir("sf0.001")).fact_sales)
+    assert "missing" not in plan and plan.count("BroadcastHashJoin") >= 2
