@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.regions import region_of
+from adyield.operators.sales import sized_broadcast
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
     """One row per customer and day with lines: the country valid then, since when, and the day's totals.
 
+    ``uniform`` tells whether all lines of the day carry that country themselves.
+
     A day's country is that of its latest line that has one (ties: the lowest);
     a day without any keeps the one before. Days before a customer's first
     country are left out. ``lines`` have one spelling per country. They are
@@ -26,6 +29,9 @@ def customer_days(lines: DataFrame) -> DataFrame:
         F.min(F.when(F.col("country").isNotNull(), F.struct((-time_of_day).alias("latest"), "country")))["country"].alias("seen"),
         F.count("*").alias("lines"),
         F.sum(value).alias("revenue"),
+        F.min("country").alias("lowest"),
+        F.max("country").alias("highest"),
+        F.count("country").alias("placed"),
     )
     own = Window.partitionBy("customer_id").orderBy("day")
     so_far = own.rowsBetween(Window.unboundedPreceding, 0)
@@ -36,8 +42,11 @@ def customer_days(lines: DataFrame) -> DataFrame:
         .select(
             "customer_id", "day", F.last("seen", ignorenulls=True).over(so_far).alias("customer_country"),
             F.last("started", ignorenulls=True).over(so_far).alias("valid_from"), "lines", "revenue",
+            "lowest", "highest", "placed",
         )
         .where("valid_from IS NOT NULL")
+        .withColumn("uniform", F.expr("placed = lines AND lowest = customer_country AND highest = customer_country").eqNullSafe(True))
+        .drop("lowest", "highest", "placed")
     )
 
 
@@ -58,12 +67,15 @@ def lines_with_valid_country(lines: DataFrame, days: DataFrame) -> DataFrame:
     """Every line once, with ``valid_country``: its customer's country on its day.
 
     Guest lines keep the country they were shipped to. NULL for lines without
-    a day and for those before the customer's first country. The lookup is by
-    customer and day, which spreads even the largest account over many tasks.
+    a day and for those before the customer's first country. Only days on which
+    a line's own country may not be the valid one are looked up. They are few
+    unless customers move all the time, so lines are rarely shuffled; if they
+    are, it is by customer and day, which spreads even the largest account.
     """
-    valid = days.select(F.col("customer_id").alias("who"), F.col("day").alias("on_day"), F.col("customer_country").alias("known"))
+    unclear = days.where("NOT uniform")
+    valid = unclear.select(F.col("customer_id").alias("who"), F.col("day").alias("on_day"), F.col("customer_country").alias("known"))
     guest = F.col("customer_id").isNull()
     # Guests match nobody; a hash of the invoice keeps them from meeting in one task a day.
     who = F.coalesce(F.col("customer_id").cast("string"), F.concat(F.lit("guest "), F.xxhash64("invoice", "stockcode").cast("string")))
-    joined = lines.join(valid, (who == F.col("who").cast("string")) & (F.to_date("invoicedate") == F.col("on_day")), "left")
-    return joined.select(*lines.columns, F.when(guest, F.col("country")).otherwise(F.col("known")).alias("valid_country"))
+    joined = lines.join(sized_broadcast(valid, unclear.count()), (who == F.col("who").cast("string")) & (F.to_date("invoicedate") == F.col("on_day")), "left")
+    return joined.select(*lines.columns, F.when(guest | F.col("invoicedate").isNotNull(), F.coalesce("known", "country")).alias("valid_country"))
