@@ -251,20 +251,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 
 
 def _fit_logistic(rows: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
-    """Penalised logistic regression by Newton steps; starts from the share of label 1."""
+    """Penalised logistic regression by Newton steps; starts from the share of label 1.
+
+    A step is halved until it improves the fit enough. Whole steps, or steps cut
+    to a fixed length, can go to and fro for ever where words part the labels well.
+    """
     weights = np.zeros(rows.shape[1])
     weights[0] = base
     if len(set(labels.tolist())) < 2:
         return weights
     penalty = np.diag([0.0, *[0.1] * (rows.shape[1] - 1)])
-    for _ in range(50):
+
+    def loss(w: np.ndarray) -> float:
+        total = rows @ w
+        return float((np.logaddexp(0, total) - labels * total).sum() + w @ penalty @ w / 2)
+
+    for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (chance - labels) + penalty @ weights
         curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + penalty + 1e-6 * np.eye(len(weights))
-        step = np.clip(np.linalg.solve(curve, slope), -2, 2)
-        weights -= step
+        step, now = np.linalg.solve(curve, slope), loss(weights)
+        while loss(weights - step) > now - 1e-4 * (slope @ step) and np.abs(step).max() >= 1e-6:
+            step = step / 2
         if np.abs(step).max() < 1e-6:
             break
+        weights -= step
     return weights
 
 

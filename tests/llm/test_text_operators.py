@@ -245,6 +245,16 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert toxicity.score_toxicity(table, unlabelled).count() == 7
 
 
+def test_fit_settles_where_words_part_the_labels():
+    # One clean document among many toxic ones; each row has a constant and the strongest words.
+    rows = np.array([[1.0, 4.0, 4.0, 4.0]] + [[1.0, 5.0, 5.0, 4.0]] * 49)
+    labels = np.array([0] + [1] * 49)
+    weights = toxicity._fit_logistic(rows, labels, float(np.log(49)))
+    chance = 1 / (1 + np.exp(-rows @ weights))
+    assert chance[0] < 0.5 < chance[1]
+    assert np.abs(rows.T @ (chance - labels) + 0.1 * weights * [0, 1, 1, 1]).max() < 1e-4
+
+
 def test_quality_from_several_groups(spark, monkeypatch):
     monkeypatch.setattr(quality, "GROUP_ROWS", 60)
     docs = spark.createDataFrame([(i, "good plain words " * (i % 7 + 2) if i % 3 else "#### 11 || " * (i % 5 + 2)) for i in range(400)], "doc_id long, text string")
