@@ -153,20 +153,18 @@ def _repeats_in_pack(around: list[tuple[int, bytes, int]], docs: np.ndarray, cou
     ``around`` has the number of the gram, the text without it and its place;
     ``counts`` the strings of each text.
     """
-    data: list[int] = []
-    starts = []
-    for gram, text, left in around:
-        starts.append(len(data))
-        data += text[:left]
-        data.append(256 + gram)
-        data += text[left:]
+    # A byte in the gram's place makes room for its symbol.
+    data = np.frombuffer(b"".join(text[:left] + b"\0" + text[left:] for _, text, left in around), np.uint8).astype(np.int32)
+    grams, sizes, lefts = (np.array(x) for x in zip(*[(gram, len(text) + 1, left) for gram, text, left in around]))
+    starts = np.cumsum(sizes) - sizes
+    data[starts + lefts] = 256 + grams
     owner = np.repeat(np.arange(len(around)), counts)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     string_at = np.full(len(data), -1)
-    string_at[np.array(starts)[owner] + number] = np.arange(len(owner))
+    string_at[starts[owner] + number] = np.arange(len(owner))
     ordered = np.array(suffix_array(data))
     ordered = ordered[string_at[ordered] >= 0]
-    strings = np.lib.stride_tricks.sliding_window_view(np.array(data, np.int32), SHORT)[ordered]
+    strings = np.lib.stride_tricks.sliding_window_view(data, SHORT)[ordered]
     new = np.flatnonzero(np.concatenate(([True], (strings[1:] != strings[:-1]).any(1))))
     ranked = string_at[ordered]
     doc = docs[owner[ranked]]

@@ -1,72 +1,35 @@
-"""Suffix arrays by linear grouping of suffixes.
+"""Suffix arrays by doubling the length that suffixes are ordered by.
 
-Every suffix starts with a longest Lyndon word, which ends where the next
-smaller suffix begins. Suffixes with the same word form a group. Groups are
-found from the highest to the lowest: each finished group's word extends the
-words of the suffixes right before it, which pointers to the previous smaller
-suffix lead to. The order within groups then follows from one pass over the
-finished groups; no text is renamed and nothing recurses.
+Suffixes are first ordered by one symbol, then by two, four and so on. The
+order by the next length follows from two ranks in the order before: that of
+the suffix itself and that of the one which starts where its known part ends.
+Only suffixes that still share a rank are sorted again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 
-def _grouped(data: Sequence[int]) -> tuple[list[int], list[int]]:
-    """Each suffix's group, as the rank of the group's first member, and its previous smaller suffix."""
-    n = len(data)
-    order = sorted(range(n), key=data.__getitem__)
-    group, place, size, before = [0] * n, [0] * n, [0] * n, [-1] * n
-    first, last = 0, None
-    for rank, i in enumerate(order):
-        if data[i] != last:
-            first, last = rank, data[i]
-        group[i], place[i] = first, rank
-        size[first] += 1
-    end = n
-    while end:
-        start = group[order[end - 1]]
-        followed: dict[int, int] = {}  # suffixes before this group's members, with the number of members in a row
-        for i in sorted(order[start:end]):
-            j = i - 1
-            while j >= 0 and group[j] > start:
-                j = before[j]
-            if j >= 0 and group[j] == start:
-                j = before[j]
-            before[i] = j
-            if j >= 0:
-                followed[j] = followed.get(j, 0) + 1
-        end = start
-        for times in sorted(set(followed.values()), reverse=True):
-            moved = [j for j, n_times in followed.items() if n_times == times]
-            for j in moved:  # to the end of its group
-                old = group[j]
-                size[old] -= 1
-                to, at = old + size[old], place[j]
-                order[at], order[to] = order[to], j
-                place[order[at]], place[j] = at, to
-            fresh = {old: old + size[old] for old in {group[j] for j in moved}}
-            for j in moved:
-                group[j] = fresh[group[j]]
-            for j in moved:
-                size[group[j]] += 1
-    return group, before
 
-
-def suffix_array(data: Sequence[int]) -> list[int]:
+def suffix_array(data: Sequence[int] | np.ndarray) -> list[int]:
     """Start positions of all suffixes of ``data`` in ascending order."""
-    group, before = _grouped(data)
-    n = len(data)
-    ordered, free, placed = [0] * n, list(range(n)), bytearray(n)
-    smaller = n  # the empty suffix comes first
-    for rank in range(n + 1):
-        j = smaller - 1
-        while j >= 0 and not placed[j]:  # all suffixes whose next smaller suffix this one is
-            ordered[free[group[j]]] = j
-            free[group[j]] += 1
-            placed[j] = 1
-            j = before[j]
-        if rank < n:
-            smaller = ordered[rank]
-    return ordered
+    symbols = np.array(data, np.int64) if isinstance(data, np.ndarray) else np.array(list(data), np.int64)
+    n = len(symbols)
+    order, rank = np.empty(n, np.int64), np.empty(n, np.int64)
+    tied, places, keys, length = np.arange(n), np.arange(n), symbols, 1
+    while len(tied):
+        by_key = np.argsort(keys, kind="stable")
+        tied, keys = tied[by_key], keys[by_key]
+        order[places] = tied
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        # Suffixes that are still alike share the place of the first one as their rank.
+        rank[tied] = places[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        shared = ~(new & np.append(new[1:], True))
+        tied, places = tied[shared], places[shared]
+        after = tied + length
+        # A suffix that ends comes before all that go on.
+        keys = rank[tied] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        length *= 2
+    return order.tolist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -20,6 +21,18 @@ def test_suffix_arrays_equal_plain_sorting():
         assert suffix_array(data) == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+def test_suffix_arrays_take_little_time_for_a_long_text():
+    data = np.random.default_rng(7).integers(0, 60, 400_000)
+    data[200_000:300_000] = data[:100_000]
+    start = time.process_time()
+    order = np.array(suffix_array(data))
+    assert time.process_time() - start < 1.5
+    rank = np.empty(len(data) + 1, np.int64)
+    rank[order], rank[-1] = np.arange(len(data)), -1
+    first, second = order[:-1], order[1:]
+    assert ((data[first] < data[second]) | (data[first] == data[second]) & (rank[first + 1] < rank[second + 1])).all()
+
+
 def plain_removal(rows: list[tuple]) -> list[tuple]:
     """Every string of 50 bytes with the smallest id that holds it, looked up for each text."""
     texts = [(i, (t or "").encode()) for i, t in rows]
